@@ -257,7 +257,7 @@ def refresh_history(spark: SparkSession, batch: DataFrame, batch_id: int, root:
           .partitionBy("batch").parquet(raw_path))
     raw = spark.read.schema(T.StructType(list(DAILY_RPC.fields) + [T.StructField("batch", T.LongType())])
                             ).parquet(raw_path)
-    days = spark.read.parquet(f"{raw_path}/batch={batch_id}").select("date").distinct()
+    days = raw.where(F.col("batch") == batch_id).select("date").distinct()
     touched = raw.join(F.broadcast(days), "date", "left_semi")
     write_partitions(history_rows(touched), hist_path, "date")
     spark.createDataFrame([(int(batch_id),)], "batch long").write.mode("append").parquet(done_path)
@@ -285,14 +285,15 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
 def incremental_history_refresh(daily_rpc: DataFrame, root: str, batches: int = 4) -> DataFrame:
     """Feed the rate table to the history in ``batches`` delivery batches.
 
-    Batches follow the stored row order (contiguous slices of a row
-    position), as daily loads arrive, so late rows land in later batches and
-    restate days merged before. Batches already recorded as done are
+    A row's batch is a hash of its values, so a rerun (or a retried task)
+    puts every row in the same batch again; the rows of a day spread over
+    several batches, so later batches restate days merged before, as late
+    and corrected deliveries do. Batches already recorded as done are
     skipped, so a restarted refresh resumes where it stopped.
     """
     spark = daily_rpc.sparkSession
     positioned = daily_rpc.withColumn(
-        "batch", F.pmod(F.spark_partition_id(), F.lit(batches)))
+        "batch", F.pmod(F.xxhash64(*DAILY_RPC.fieldNames()), F.lit(batches)))
     done = done_batches(spark, root)
     for b in range(batches):
         if b not in done:

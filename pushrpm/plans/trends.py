@@ -65,11 +65,12 @@ def _segment_advertiser_days(daily_rpc: DataFrame, segments: DataFrame, lo=None,
 def rolling_7day_rpm(daily_rpc: DataFrame, segments: DataFrame) -> DataFrame:
     """Trailing seven-day receives and RPM per segment, advertiser and day present."""
     days = _segment_advertiser_days(daily_rpc, segments).withColumn("day", _day_number())
-    w = Window.partitionBy(*SEGMENT, "adv_key").orderBy("day").rangeBetween(-6, 0)
+    key = Window.partitionBy(*SEGMENT, "adv_key")
+    w = key.orderBy("day").rangeBetween(-6, 0)
     out = days.select(
-        *SEGMENT, F.min("advertiser").over(w).alias("advertiser"), "date",
+        *SEGMENT, F.min("advertiser").over(key).alias("advertiser"), "date",
         F.sum("receives").over(w).alias("receives_7d"),
-        F.sum("revenue").over(w).alias("revenue_7d"),
+        F.sum("revenue").over(w).cast("decimal(29,4)").alias("revenue_7d"),
         F.count(F.lit(1)).over(w).alias("days_present"))
     return out.withColumn("rpm_7d", round_cents(per_mille("revenue_7d", "receives_7d")))
 
@@ -168,7 +169,8 @@ def advertiser_active_streaks(daily_rpc: DataFrame) -> DataFrame:
     islands = daily.withColumn("island", F.date_sub("date", order))
     streaks = islands.groupBy("adv_key", "island").agg(
         F.min("date").alias("first_day"), F.max("date").alias("last_day"),
-        F.sum("receives").alias("receives"), F.sum("revenue").alias("revenue"))
+        F.sum("receives").alias("receives"),
+        F.sum("revenue").cast("decimal(29,4)").alias("revenue"))
     out = streaks.join(names, "adv_key")
     return out.select("advertiser", "first_day", "last_day",
                       (F.datediff("last_day", "first_day") + 1).cast("int").alias("days"),
