@@ -195,7 +195,7 @@ def revenue_reconciliation(daily_rpc: DataFrame, user_metrics: DataFrame) -> Dat
                 .select(*keys, F.col("amount").cast(money).alias("reported"),
                         F.lit(None).cast(money).alias("priced")))
     clicks = _keyed(user_metrics).groupBy(*MATCH_KEYS).agg(F.sum("clicks").alias("clicks"))
-    priced_keys = clicks.join(rate_index(daily_rpc), MATCH_KEYS, "inner")
+    priced_keys = clicks.join(rate_index(daily_rpc), MATCH_KEYS, "left")
     priced = (priced_keys.groupBy(*keys).agg(F.sum(F.col("clicks") * F.col("rpc_sum")).alias("amount"))
               .select(*keys, F.lit(None).cast(money).alias("reported"),
                       F.col("amount").cast(money).alias("priced")))
