@@ -53,7 +53,8 @@ def advertiser_rpm_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_report.backfill_segment_report(_rates(spark, data_dir), _segments(spark, data_dir))
+    return jobs.backfill_job(_rates(spark, data_dir), _segments(spark, data_dir),
+                             f"{output_root(spark)}/segment_report_backfill")
 
 
 def segment_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,15 +176,18 @@ def conflicting_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.rate_key_validation(_rates(spark, data_dir))
+    return jobs.quarantine_rate_keys(_rates(spark, data_dir),
+                                     f"{output_root(spark)}/validation/rate_keys")
 
 
 def activity_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.activity_row_validation(_activity(spark, data_dir))
+    return jobs.split_validated(quality.activity_row_validation(_activity(spark, data_dir)),
+                                f"{output_root(spark)}/validation/user_metrics")
 
 
 def rate_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.rate_row_validation(_rates(spark, data_dir))
+    return jobs.split_validated(quality.rate_row_validation(_rates(spark, data_dir)),
+                                f"{output_root(spark)}/validation/daily_rpc")
 
 
 def advertiser_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pushrpm.config import DEFAULT_AS_OF
-from pushrpm.functions.dates import as_date
+from pushrpm.functions.dates import as_date, in_window
 from pushrpm.functions.keys import advertiser_key, country_key, display_name, platform_key
 from pushrpm.functions.measures import per_mille, round_cents
 from pushrpm.plans import charts
@@ -190,7 +190,7 @@ def backfill_job(daily_rpc: DataFrame, segments: DataFrame, path: str,
     stored = spark.read.schema(T.StructType(
         [f for f in rows.schema.fields if f.name != "as_of"] + [T.StructField("as_of", T.DateType())]
     )).parquet(path)
-    return stored.select(*rows.columns)
+    return stored.where(in_window("as_of", first, last)).select(*rows.columns)
 
 
 # Current rates and history ---------------------------------------------------
@@ -299,3 +299,63 @@ def incremental_history_refresh(daily_rpc: DataFrame, root: str, batches: int =
         if b not in done:
             refresh_history(spark, positioned.where(F.col("batch") == b).drop("batch"), b, root)
     return read_history(spark, root)
+
+
+# Validation outputs ------------------------------------------------------------
+
+REASON_COUNTS_SCHEMA = T.StructType([
+    T.StructField("reason", T.StringType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
+def _write_reason_counts(rows: DataFrame, path: str) -> None:
+    (rows.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").parquet(path))
+
+
+def split_validated(checked: DataFrame, root: str) -> DataFrame:
+    """Store validated rows as a clean and a quarantine table in one pass.
+
+    ``checked`` holds the input columns plus ``reason`` (NULL when clean).
+    Rows are written once, partitioned by ``status``: ``root/rows/status=clean``
+    is the clean table, ``root/rows/status=quarantine`` the quarantine with
+    each row's reason. The row count per reason, read from the stored rows,
+    goes to ``root/reason_counts``. Returns every stored row with its reason,
+    so clean and quarantined rows together are exactly the input rows.
+    """
+    spark = checked.sparkSession
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    (checked.withColumn("status", status)
+            .write.mode("overwrite").partitionBy("status").parquet(f"{root}/rows"))
+    stored = spark.read.schema(
+        T.StructType(list(checked.schema.fields) + [T.StructField("status", T.StringType())])
+    ).parquet(f"{root}/rows")
+    _write_reason_counts(stored, f"{root}/reason_counts")
+    return stored.select(*checked.columns)
+
+
+def clean_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The clean table written by :func:`split_validated`."""
+    return spark.read.schema(schema).parquet(f"{root}/rows/status=clean")
+
+
+def reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(REASON_COUNTS_SCHEMA).parquet(f"{root}/reason_counts")
+
+
+def quarantine_rate_keys(daily_rpc: DataFrame, root: str) -> DataFrame:
+    """Quarantine the raw rate rows whose key breaks the grain, and report the keys.
+
+    The offending raw rows, with their key's reason, go to ``root/quarantine``;
+    the per-key report to ``root/keys`` and the raw row count per reason to
+    ``root/reason_counts``. Returns the per-key report read back.
+    """
+    from pushrpm.plans.quality import quarantined_rate_rows, rate_key_validation
+
+    spark = daily_rpc.sparkSession
+    keys = rate_key_validation(daily_rpc)
+    keys.write.mode("overwrite").parquet(f"{root}/keys")
+    quarantined_rate_rows(daily_rpc).write.mode("overwrite").parquet(f"{root}/quarantine")
+    _write_reason_counts(spark.read.parquet(f"{root}/quarantine"), f"{root}/reason_counts")
+    return spark.read.schema(keys.schema).parquet(f"{root}/keys")
