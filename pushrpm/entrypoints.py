@@ -69,6 +69,14 @@ def rpm_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.rpm_series(advertiser_rpm(spark, data_dir))
 
 
+def receives_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charts.receives_table(advertiser_rpm(spark, data_dir), segment_report.report_dates())
+
+
+def rpm_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charts.rpm_table(advertiser_rpm(spark, data_dir), segment_report.report_dates())
+
+
 def rpm_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.rpm_scale(advertiser_rpm(spark, data_dir))
 
