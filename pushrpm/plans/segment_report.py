@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pushrpm.config import BLENDED_LABEL, DEFAULT_AS_OF, SEGMENT_WINDOW_DAYS
 from pushrpm.functions.dates import as_date, in_window, window_bounds
-from pushrpm.functions.keys import advertiser_key, country_key, display_name, platform_key
+from pushrpm.functions.keys import advertiser_key, country_key, platform_key
 from pushrpm.functions.measures import per_mille, round_cents
 from pushrpm.operators.keys import in_segments, normalise_segment_keys
 from pushrpm.operators.rollup import with_total
@@ -53,11 +53,16 @@ def advertiser_day_groups(rows: DataFrame, keys: Sequence[str] = ("country", "pl
     is_total, receives, revenue, raw_rpm (unrounded).
     """
     keys = list(keys)
+    # Sum per spelling first: a hash aggregation over the raw rows, combined
+    # before the shuffle. The grouping sets then run on that smaller input,
+    # where picking the smallest spelling (a string minimum) is cheap.
+    spelled = (rows.groupBy(*keys, advertiser_key("advertiser").alias("adv_key"),
+                            F.rtrim("advertiser").alias("spelling"))
+                   .agg(F.sum("receives").alias("receives"), F.sum("revenue").alias("revenue")))
     grouped = with_total(
-        rows.withColumn("adv_key", advertiser_key("advertiser")),
-        keys, "adv_key",
+        spelled, keys, "adv_key",
         [F.sum("receives").alias("receives"), F.sum("revenue").alias("revenue"),
-         display_name("advertiser").alias("name")],
+         F.min("spelling").alias("name")],
     )
     return grouped.select(
         *keys,
