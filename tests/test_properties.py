@@ -128,12 +128,49 @@ def test_distinct_advertisers_close_to_exact(spark):
     exact = (activity.groupBy("date", F.upper(F.rtrim("country")).alias("country"))
                      .agg(F.count_distinct(F.lower(F.rtrim("advertiser"))).alias("n")).collect())
     for r in exact:
-        assert abs(approx[(r.date, r.country)] - r.n) <= max(1, 0.05 * r.n)
+        if r.n < 100:
+            assert approx[(r.date, r.country)] == r.n
+        else:
+            assert abs(approx[(r.date, r.country)] - r.n) <= 0.05 * r.n
 
 
-def test_rpm_quantiles_are_ordered(spark):
-    for r in entrypoints.approx_rpm_quantiles(spark, folder("sf0.01")).collect():
-        assert r.p50 <= r.p90 <= r.p99
+def _within_rank(values: list, got, q: float) -> bool:
+    """Is ``got`` one of the values whose 1-based rank lies within 0.01 * n of q * n?"""
+    ordered = sorted(values)
+    n = len(ordered)
+    return any(v == got and abs(rank - q * n) <= 0.01 * n
+               for rank, v in enumerate(ordered, start=1))
+
+
+def test_rpm_quantiles_within_rank_error(spark):
+    data = folder("sf0.01")
+    rows = segment_report.segment_rows(tables.daily_rpc(spark, data), tables.segments(spark, data))
+    values = (rows.groupBy("country", "platform", "date", F.lower(F.rtrim("advertiser")))
+                  .agg(F.coalesce(F.try_divide((1000 * F.sum("revenue")).cast("double"),
+                                               F.sum("receives").cast("double")),
+                                  F.lit(0.0)).alias("rpm"))
+                  .groupBy("country", "platform").agg(F.collect_list("rpm").alias("v")).collect())
+    exact = {(r.country, r.platform): r.v for r in values}
+    for r in entrypoints.approx_rpm_quantiles(spark, data).collect():
+        vals = exact[(r.country, r.platform)]
+        assert r.n == len(vals)
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _within_rank(vals, got, q)
+
+
+def test_receives_median_within_rank_error(spark):
+    data = folder("odd")
+    buckets = entrypoints.activity_buckets(spark, data)
+    exact = {(r.country_bucket, r.age_bucket): r.v for r in
+             buckets.groupBy("country_bucket", "age_bucket")
+                    .agg(F.collect_list("receives").alias("v")).collect()}
+    for r in entrypoints.approx_receives_median_by_cohort(spark, data).collect():
+        vals = exact[(r.country, r.age_bucket)]
+        assert r.n == len(vals)
+        if vals:
+            assert _within_rank(vals, r.median, 0.5)
+        else:
+            assert r.median is None
 
 
 def test_split_read_returns_the_table_whatever_the_split(spark):
