@@ -88,23 +88,28 @@ def approx_receives_median_by_cohort(user_metrics: DataFrame, accuracy: int = 10
 
 
 def stratified_activity_sample(user_metrics: DataFrame, k: int = 20, seed: int = 0,
-                               salts: int = 64) -> DataFrame:
+                               fan_in: int = 64) -> DataFrame:
     """Up to ``k`` activity rows per day and advertiser, the same for the same seed.
 
-    Each row gets a seeded hash score; a group keeps its ``k`` lowest
-    scores. Ranking runs in two stages so that no group is ever sorted in one
-    task: first within ``salts`` hash sub-groups, then over the at most
-    ``k * salts`` survivors of each group. Ties on the score are broken by
-    the row's values, so the choice is deterministic.
+    Each row gets a seeded hash score; a group keeps its ``k`` lowest scores,
+    ties broken by the row's values, so the chosen rows do not depend on how
+    the input is split or on task retries.
+
+    The ranking is a two-level tree. Spark cuts every group to its ``k`` best
+    rows inside each task before a shuffle (a partial window group limit).
+    The first level ranks per group and input branch (the input split modulo
+    ``fan_in``), so one reducer sees at most ``k`` rows from each of its
+    splits, however many rows a hot group holds; the second level ranks the
+    at most ``k * fan_in`` survivors of each group.
     """
     cols = ["date", "country", "platform", "advertiser", "age", "clicks", "receives"]
     scored = user_metrics.select(
         *cols,
         advertiser_key("advertiser").alias("adv_key"),
-        F.xxhash64(F.lit(seed), *cols).alias("score"))
-    scored = scored.withColumn("salt", F.pmod(F.col("score"), F.lit(salts)))
+        F.xxhash64(F.lit(seed), *cols).alias("score"),
+        F.pmod(F.spark_partition_id(), F.lit(fan_in)).alias("branch"))
     order = [F.col("score"), *[F.col(c).asc_nulls_first() for c in cols]]
-    first = F.row_number().over(Window.partitionBy("date", "adv_key", "salt").orderBy(*order))
+    first = F.row_number().over(Window.partitionBy("date", "adv_key", "branch").orderBy(*order))
     survivors = scored.withColumn("r1", first).where(F.col("r1") <= k)
     second = F.row_number().over(Window.partitionBy("date", "adv_key").orderBy(*order))
     return survivors.withColumn("r2", second).where(F.col("r2") <= k).select(*cols)

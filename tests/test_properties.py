@@ -8,10 +8,11 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pushrpm import entrypoints
-from pushrpm.plans import charts, jobs, segment_report
+from pushrpm.plans import approx, charts, jobs, segment_report
 from pushrpm.sources import tables
 from pushrpm.sources.files import read_parquet_by_dates
 from pushrpm.sources.schemas import DAILY_RPC
@@ -104,6 +105,20 @@ def test_stratified_sample_is_an_exact_repeatable_sub_multiset(spark):
     assert rows_of(entrypoints.stratified_activity_sample(spark, data)) == took
 
 
+def test_stratified_sample_matches_one_global_ranking(spark):
+    data = folder("odd")
+    activity = tables.user_metrics(spark, data)
+    cols = activity.columns
+    score = F.xxhash64(F.lit(0), *cols)
+    order = [score, *[F.col(c).asc_nulls_first() for c in cols]]
+    group = Window.partitionBy("date", F.lower(F.rtrim("advertiser"))).orderBy(*order)
+    brute = activity.withColumn("r", F.row_number().over(group)).where("r <= 20").select(*cols)
+    want = rows_of(brute)
+    for splits in (1, 7, 64):
+        got = rows_of(approx.stratified_activity_sample(activity.repartition(splits), fan_in=4))
+        assert got == want
+
+
 def test_heavy_advertisers_meet_the_share_bounds(spark):
     data = folder("sf0.01")
     activity = tables.user_metrics(spark, data).where(F.col("advertiser").isNotNull())
