@@ -29,21 +29,26 @@ def with_match_keys(df: DataFrame, prefix: str = "k_") -> DataFrame:
     )
 
 
-def segment_list(segments: DataFrame) -> DataFrame:
-    """Distinct normalised (country, platform) pairs; pairs with a NULL part dropped."""
+def segment_pairs(segments: DataFrame) -> DataFrame:
+    """Normalised (country, platform) pairs as stored; pairs with a NULL part dropped."""
     return (segments
             .select(country_key("country").alias("country"),
                     platform_key("platform").alias("platform"))
-            .where(F.col("country").isNotNull() & F.col("platform").isNotNull())
-            .distinct())
+            .where(F.col("country").isNotNull() & F.col("platform").isNotNull()))
+
+
+def segment_list(segments: DataFrame) -> DataFrame:
+    """Distinct normalised (country, platform) pairs; pairs with a NULL part dropped."""
+    return segment_pairs(segments).distinct()
 
 
 def in_segments(df: DataFrame, segments: DataFrame) -> DataFrame:
     """Rows of ``df`` (with normalised country and platform) that fall in a segment.
 
-    A left-semi join against the segment list: each row is kept at most once
-    however the segments table repeats a pair. The list is broadcast after a
-    size check, so no shuffle of the large side is needed.
+    A left-semi join against the segment pairs: each row is kept at most once
+    however the segments table repeats a pair, so the pairs need no distinct
+    (and no shuffle) first. They are broadcast after a size check, so the
+    large side is not shuffled either.
     """
-    segs = broadcast_if_small(segment_list(segments), SEGMENT_BROADCAST_ROWS)
+    segs = broadcast_if_small(segment_pairs(segments), SEGMENT_BROADCAST_ROWS)
     return df.join(segs, ["country", "platform"], "left_semi")

@@ -8,7 +8,7 @@ each feed into clean rows and quarantined rows with the first rule they break.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushrpm.config import BLENDED_LABEL, KNOWN_PLATFORMS, TOTAL_LABEL
@@ -80,8 +80,6 @@ def key_spelling_variants(daily_rpc: DataFrame, user_metrics: DataFrame) -> Data
                      .groupBy("source", "field", "spelling")
                      .agg(F.count(F.lit(1)).alias("rows"))
                      .withColumn("normalised", advertiser_key("spelling")))
-    from pyspark.sql import Window
-
     spellings = F.count(F.lit(1)).over(Window.partitionBy("source", "field", "normalised"))
     return (counted.withColumn("n", spellings).where(F.col("n") >= 2)
                    .select("source", "field", "normalised", "spelling", "rows"))
