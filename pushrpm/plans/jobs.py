@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +21,7 @@ from pushrpm.config import DEFAULT_AS_OF
 from pushrpm.functions.dates import as_date, in_window
 from pushrpm.functions.keys import advertiser_key, country_key, display_name, platform_key
 from pushrpm.functions.measures import per_mille, round_cents
+from pushrpm.operators.joins import broadcast_if_small
 from pushrpm.plans import charts
 from pushrpm.plans.cohort_report import age_cohort_rpm
 from pushrpm.plans.segment_report import advertiser_rpm, backfill_segment_report, report_dates
@@ -227,6 +229,7 @@ def merge_rates(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 HISTORY_KEYS = ["date", "country", "platform", "adv_key"]
+DAY_BROADCAST_ROWS = 100_000
 
 
 def history_rows(raw: DataFrame) -> DataFrame:
@@ -258,7 +261,8 @@ def refresh_history(spark: SparkSession, batch: DataFrame, batch_id: int, root:
     raw = spark.read.schema(T.StructType(list(DAILY_RPC.fields) + [T.StructField("batch", T.LongType())])
                             ).parquet(raw_path)
     days = raw.where(F.col("batch") == batch_id).select("date").distinct()
-    touched = raw.join(F.broadcast(days), "date", "left_semi")
+    # One row per calendar day of the batch; checked all the same before broadcasting.
+    touched = raw.join(broadcast_if_small(days, DAY_BROADCAST_ROWS), "date", "left_semi")
     write_partitions(history_rows(touched), hist_path, "date")
     spark.createDataFrame([(int(batch_id),)], "batch long").write.mode("append").parquet(done_path)
 
@@ -266,8 +270,8 @@ def refresh_history(spark: SparkSession, batch: DataFrame, batch_id: int, root:
 def done_batches(spark: SparkSession, root: str) -> set[int]:
     """Batch ids whose merge completed (a small progress table)."""
     try:
-        rows = spark.read.parquet(f"{root}/progress").distinct().collect()
-    except Exception:
+        rows = spark.read.schema("batch long").parquet(f"{root}/progress").distinct().collect()
+    except AnalysisException:
         return set()
     return {r[0] for r in rows}
 
