@@ -21,6 +21,7 @@ from pushrpm.functions.keys import advertiser_key, country_key, platform_key
 from pushrpm.functions.measures import share
 from pushrpm.operators.joins import MATCH_KEYS, broadcast_if_small, rate_index, rate_keys
 from pushrpm.operators.keys import segment_list
+from pushrpm.operators.ordering import with_storage_position
 from pushrpm.plans.segment_report import advertiser_day_groups, segment_rows
 
 
@@ -213,7 +214,9 @@ T_MONEY = "decimal(38,4)"
 def late_arrivals(user_metrics: DataFrame, daily_rpc: DataFrame) -> DataFrame:
     """Rows loaded after rows of a later day, per table and day.
 
-    Arrival order is the stored row order. A row of day ``d`` is late when a
+    Arrival order is storage order (file, then row within the file; see
+    :func:`pushrpm.operators.ordering.with_storage_position`), since the
+    tables carry no load time. A row of day ``d`` is late when a
     row of some later day was stored before it, that is when its position is
     past the first position of any later day. The per-day first positions are
     one row per calendar day, so the running minimum over later days and the
@@ -221,7 +224,7 @@ def late_arrivals(user_metrics: DataFrame, daily_rpc: DataFrame) -> DataFrame:
     """
     out = None
     for source, df in (("user_metrics", user_metrics), ("daily_rpc", daily_rpc)):
-        pos = df.select("date", F.monotonically_increasing_id().alias("pos"))
+        pos = with_storage_position(df).select("date", "pos")
         first = pos.groupBy("date").agg(F.min("pos").alias("first_pos"))
         later = Window.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
         bound = first.select("date", F.min("first_pos").over(later).alias("later_first"))

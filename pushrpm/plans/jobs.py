@@ -22,6 +22,7 @@ from pushrpm.functions.dates import as_date, in_window
 from pushrpm.functions.keys import advertiser_key, country_key, display_name, platform_key
 from pushrpm.functions.measures import per_mille, round_cents
 from pushrpm.operators.joins import broadcast_if_small
+from pushrpm.operators.ordering import with_storage_position
 from pushrpm.plans import charts
 from pushrpm.plans.cohort_report import age_cohort_rpm
 from pushrpm.plans.segment_report import advertiser_rpm, backfill_segment_report, report_dates
@@ -201,12 +202,14 @@ def rate_upsert(daily_rpc: DataFrame, order: str | None = None) -> DataFrame:
     """One current rate row per key; a later delivery of a key replaces earlier ones.
 
     Key: date and the normalised country, platform and advertiser (advertiser
-    compared ignoring case). Delivery order is ``order`` if given, else the
-    stored row order. The winner per key is picked with ``max_by`` in an
-    aggregation, which combines partially before the shuffle, so a key
-    delivered very often costs one hash-map entry per task.
+    compared ignoring case). Delivery order is ``order`` if given, else
+    storage order (file, then row within the file). The winner per key is
+    picked with ``max_by`` in an aggregation, which combines partially
+    before the shuffle, so a key delivered very often sends one row per task.
     """
-    pos = F.col(order) if order else F.monotonically_increasing_id()
+    if order is None:
+        daily_rpc, order = with_storage_position(daily_rpc, "_stored"), "_stored"
+    pos = F.col(order)
     keyed = daily_rpc.select(
         "date", country_key("country").alias("country"), platform_key("platform").alias("platform"),
         advertiser_key("advertiser").alias("adv_key"), F.rtrim("advertiser").alias("advertiser"),

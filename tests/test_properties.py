@@ -7,12 +7,14 @@ import os
 from collections import Counter
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pushrpm import entrypoints
 from pushrpm.plans import approx, charts, jobs, segment_report
+from pushrpm.operators.ordering import with_storage_position
 from pushrpm.sources import tables
 from pushrpm.sources.files import read_parquet_by_dates
 from pushrpm.sources.schemas import DAILY_RPC
@@ -316,3 +318,64 @@ def test_no_python_udf_and_pushed_date_filter(spark):
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date" in plan
     assert plan.count("FileScan parquet") == 2
+
+
+def _stored_rows(data: str, table: str) -> list[dict]:
+    """The table's rows in file order, read without Spark."""
+    return pq.read_table(tables.table_path(data, table)).to_pylist()
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_late_arrivals_match_a_scan_in_file_order(spark, name):
+    data = folder(name)
+    want = {}
+    for source in ("user_metrics", "daily_rpc"):
+        latest = None
+        for row in _stored_rows(data, source):
+            d = row["date"]
+            rows, late = want.get((source, d), (0, 0))
+            is_late = d is not None and latest is not None and latest > d
+            want[(source, d)] = (rows + 1, late + int(is_late))
+            if d is not None and (latest is None or d > latest):
+                latest = d
+    got = {(r.source, r.date): (r.rows, r.late_rows)
+           for r in entrypoints.late_arrivals(spark, data).collect()}
+    assert got == want
+
+
+def _platform(p):
+    p = p.rstrip(" ")
+    return p[:1].upper() + p[1:].lower()
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_rate_upsert_keeps_the_last_stored_row_per_key(spark, name):
+    data = folder(name)
+    want = {}
+    for row in _stored_rows(data, "daily_rpc"):
+        key = (row["date"],
+               None if row["country"] is None else row["country"].rstrip(" ").upper(),
+               None if row["platform"] is None else _platform(row["platform"]),
+               None if row["advertiser"] is None else row["advertiser"].rstrip(" ").lower())
+        count = want.get(key, (None, 0))[1]
+        adv = None if row["advertiser"] is None else row["advertiser"].rstrip(" ")
+        want[key] = ((adv, row["receives"], row["revenue"], row["rpc"]), count + 1)
+    got = {(r.date, r.country, r.platform, None if r.advertiser is None else r.advertiser.lower()):
+           ((r.advertiser, r.receives, r.revenue, r.rpc), r.deliveries)
+           for r in entrypoints.rate_upsert(spark, data).collect()}
+    assert got == want
+
+
+def test_storage_position_ignores_how_the_scan_is_split(spark):
+    path = tables.table_path(folder("sf0.01"), "user_metrics")
+    positions = []
+    for max_bytes in ("128MB", "64KB"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", max_bytes)
+        try:
+            df = spark.read.schema(tables.TABLE_SCHEMAS["user_metrics"]).parquet(path)
+            positions.append(sorted((r.pos, r.date, r.receives)
+                                    for r in with_storage_position(df).collect()))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert positions[0] == positions[1]
+    assert [p[0] for p in positions[0]] == list(range(len(positions[0])))
