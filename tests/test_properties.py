@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 from collections import Counter
 from decimal import Decimal
 
@@ -269,6 +270,34 @@ def test_streaming_totals_survive_a_restart(spark, workdir):
     assert rows_of(final) == rows_of(batch)
 
 
+def test_streaming_totals_with_lateness_drop_only_rows_behind_the_watermark(spark, workdir):
+    from pushrpm.sources.schemas import USER_METRICS
+    from pushrpm.streaming import reports as streams
+    from pushrpm.streaming.sinks import read_feed_stream
+
+    def row(day, clicks):
+        return (dt.date(2025, 10, day), "US", "Desktop", "Acme", 30, clicks, 10)
+
+    feed = os.path.join(workdir, "feed")
+    # Three deliveries in order: day 10, day 9 (one day late), day 1 (nine days late).
+    # The stream takes files by modification time, so each file is dated after the last.
+    for n, rows in enumerate(([row(10, 1)], [row(9, 3)], [row(1, 2)])):
+        staged = os.path.join(workdir, f"delivery{n}")
+        spark.createDataFrame(rows, USER_METRICS).coalesce(1).write.parquet(staged)
+        for name in os.listdir(staged):
+            if name.endswith(".parquet"):
+                os.makedirs(feed, exist_ok=True)
+                target = os.path.join(feed, f"delivery{n}.parquet")
+                shutil.copyfile(os.path.join(staged, name), target)
+                os.utime(target, (1_700_000_000 + 100 * n, 1_700_000_000 + 100 * n))
+    for lateness, days in ((2, {9, 10}), (None, {1, 9, 10})):
+        tag = str(lateness)
+        out = streams.run_activity_totals(
+            read_feed_stream(spark, feed, USER_METRICS, max_files_per_trigger=1),
+            os.path.join(workdir, "sink" + tag), os.path.join(workdir, "ckpt" + tag), lateness)
+        assert {r.date.day for r in out.collect()} == days
+
+
 def test_streaming_dedup_emits_each_row_once(spark, workdir):
     data = folder("odd")
     out = entrypoints.streaming_activity_dedup(spark, data)
