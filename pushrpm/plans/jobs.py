@@ -10,7 +10,10 @@ recompute the report if an executor is lost.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +39,8 @@ from pushrpm.sources.files import (
 )
 from pushrpm.sources.schemas import DAILY_RPC, USER_METRICS
 
+T_ = TypeVar("T_")
+
 COHORT_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("platform", T.StringType()),
@@ -111,6 +116,28 @@ def _write_segment_dataset(df: DataFrame, path: str) -> DataFrame:
     return read_by_segment(df.sparkSession, path, df.schema)
 
 
+def run_concurrently(steps: dict[str, Callable[[], T_]]) -> dict[str, T_]:
+    """Run independent driver-side steps, each submitting its own Spark jobs, at once.
+
+    The chart outputs are small next to the scans behind them, so one at a
+    time each would occupy a few task slots of the cluster; submitted
+    together, their jobs share it. The first failure is raised.
+    """
+    if len(steps) <= 1:
+        return {k: f() for k, f in steps.items()}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {k: pool.submit(f) for k, f in steps.items()}
+        return {k: f.result() for k, f in futures.items()}
+
+
+def _write_outputs(builders: dict[str, Callable[[], DataFrame]], root: str) -> dict[str, DataFrame]:
+    """Build and write each output under ``root/<name>`` concurrently; return them read back."""
+    return run_concurrently({
+        name: (lambda name=name, build=build: _write_segment_dataset(build(), f"{root}/{name}"))
+        for name, build in builders.items()
+    })
+
+
 def write_segment_outputs(daily_rpc: DataFrame, segments: DataFrame, root: str,
                           as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write the report, both text tables and the tick scale, one dataset each.
@@ -123,13 +150,11 @@ def write_segment_outputs(daily_rpc: DataFrame, segments: DataFrame, root: str,
     spark = daily_rpc.sparkSession
     report = _write_segment_dataset(advertiser_rpm(daily_rpc, segments, as_of), f"{root}/advertiser_rpm")
     dates = report_dates(as_of)
-    outputs = {
-        "advertiser_rpm": report,
-        "receives_table": _write_segment_dataset(charts.receives_table(report, dates),
-                                                 f"{root}/receives_table"),
-        "rpm_table": _write_segment_dataset(charts.rpm_table(report, dates), f"{root}/rpm_table"),
-        "rpm_scale": _write_segment_dataset(charts.rpm_scale(report), f"{root}/rpm_scale"),
-    }
+    outputs = {"advertiser_rpm": report, **_write_outputs({
+        "receives_table": lambda: charts.receives_table(report, dates),
+        "rpm_table": lambda: charts.rpm_table(report, dates),
+        "rpm_scale": lambda: charts.rpm_scale(report),
+    }, root)}
     return reduce(DataFrame.unionByName, [_manifest(spark, k, v) for k, v in outputs.items()])
 
 
@@ -144,14 +169,13 @@ def segment_report_job(daily_rpc: DataFrame, segments: DataFrame, root: str,
     spark = daily_rpc.sparkSession
     report = _write_segment_dataset(advertiser_rpm(daily_rpc, segments, as_of), f"{root}/advertiser_rpm")
     dates = report_dates(as_of)
-    outputs = {
-        "receives_series": charts.receives_series(report),
-        "rpm_series": charts.rpm_series(report),
-        "receives_table": charts.receives_table(report, dates),
-        "rpm_table": charts.rpm_table(report, dates),
-        "rpm_scale": charts.rpm_scale(report),
-    }
-    written = {k: _write_segment_dataset(v, f"{root}/{k}") for k, v in outputs.items()}
+    written = _write_outputs({
+        "receives_series": lambda: charts.receives_series(report),
+        "rpm_series": lambda: charts.rpm_series(report),
+        "receives_table": lambda: charts.receives_table(report, dates),
+        "rpm_table": lambda: charts.rpm_table(report, dates),
+        "rpm_scale": lambda: charts.rpm_scale(report),
+    }, root)
     manifest = reduce(DataFrame.unionByName, [_manifest(spark, k, v) for k, v in written.items()])
     return report, manifest
 
@@ -173,8 +197,11 @@ def daily_report_run(daily_rpc: DataFrame, user_metrics: DataFrame, segments: Da
     """
     as_of = as_date(as_of)
     spark = daily_rpc.sparkSession
-    _, chart_manifest = segment_report_job(daily_rpc, segments, root, as_of)
-    cohort = age_cohort_export_job(user_metrics, daily_rpc, root, as_of)
+    done = run_concurrently({
+        "segments": lambda: segment_report_job(daily_rpc, segments, root, as_of),
+        "cohort": lambda: age_cohort_export_job(user_metrics, daily_rpc, root, as_of),
+    })
+    (_, chart_manifest), cohort = done["segments"], done["cohort"]
     cohort_row = cohort.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("cohort_export").alias("output"), F.lit(None).cast("string").alias("country"),
         F.lit(None).cast("string").alias("platform"), "rows")
