@@ -121,7 +121,8 @@ def run_concurrently(steps: dict[str, Callable[[], T_]]) -> dict[str, T_]:
 
     The chart outputs are small next to the scans behind them, so one at a
     time each would occupy a few task slots of the cluster; submitted
-    together, their jobs share it. The first failure is raised.
+    together, their jobs share it. Once every step has ended, the failure of
+    the first failed step (in ``steps`` order) is raised.
     """
     if len(steps) <= 1:
         return {k: f() for k, f in steps.items()}
