@@ -16,6 +16,7 @@ from pushrpm.llm import (
     warc,
 )
 from pushrpm.llm.near_duplicates import near_duplicate_groups
+from pushrpm.llm.repeated_text import cut_repeats
 from pushrpm.llm.storage import materialize
 from pushrpm.session import scratch_path
 
@@ -98,3 +99,9 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score(docs, model, totals).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is passages that stand elsewhere too, and a digest of what is left."""
+    cut = cut_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))

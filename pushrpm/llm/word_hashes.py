@@ -15,14 +15,18 @@ SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C17
 _BYTE_CODES = np.random.default_rng(20_11).integers(1, 2 ** 63, 256, np.uint64)
 _WORD_FACTORS = np.random.default_rng(20_12).integers(1, 2 ** 63, SHINGLE_WORDS, np.uint64) | np.uint64(1)
+_INVERSE = pow(_BASE, -1, 2 ** 64)
+_powers: dict[int, np.ndarray] = {}
 _IS_BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base ** 0, base ** 1 ... modulo 2 ** 64."""
-    steps = np.full(n, base & (2 ** 64 - 1), np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
+    """base ** 0, base ** 1 ... modulo 2 ** 64; kept, as every slice of texts needs them."""
+    if len(_powers.get(base, ())) < n:
+        steps = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
+        steps[0] = 1
+        _powers[base] = np.multiply.accumulate(steps)
+    return _powers[base][:n]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -32,6 +36,19 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+class StringHashes:
+    """Hashes of any parts of one byte string, from a running sum of a polynomial in its bytes."""
+
+    def __init__(self, joined: np.ndarray) -> None:
+        self.down = powers(_INVERSE, len(joined) + 1)
+        self.total = np.zeros(len(joined) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[joined] * powers(_BASE, len(joined)), out=self.total[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Equal strings have equal hashes, wherever they stand."""
+        return mixed((self.total[ends] - self.total[starts]) * self.down[starts])
+
+
 def slices(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts of about a megabyte together, with the first one's position."""
     first, size = 0, 0
@@ -45,17 +62,12 @@ def slices(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
 
 
 def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words of the texts: their hashes, the number of their text, and their last bytes.
-
-    A word's hash is a polynomial in its bytes, taken from one running sum.
-    """
+    """All words of the texts: their hashes, the number of their text, and their last bytes."""
     joined = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)
     blank = _IS_BLANK[joined]
     edges = np.flatnonzero(np.diff(blank, prepend=True))
     starts, ends = edges[0::2], edges[1::2]
-    up, down = powers(_BASE, len(joined)), powers(pow(_BASE, -1, 2 ** 64), len(joined))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[joined] * up)])
-    hashes = mixed((total[ends] - total[starts]) * down[starts])
+    hashes = StringHashes(joined).of(starts, ends)
     text_ends = np.cumsum([len(text) + 1 for text in texts])
     return hashes, np.searchsorted(text_ends, starts, "right"), joined[ends - 1]
 
