@@ -5,18 +5,18 @@ in the same text or another. That is what a suffix array over all texts tells:
 positions are ranked by the strings that start there, at growing lengths, and a
 position drops out once its rank is unique.
 
-Ranking every byte would need many times the disk that the texts take, so only
-sampled positions are ranked. Each 400-byte string is represented by the position
-of its smallest 64-byte hash, its anchor. Equal strings have their anchors in
-the same place, so no repeat is lost. Three rounds follow:
-
-1. Anchors are ranked by their 64 bytes. Those with a unique rank drop out.
-2. The strings around each remaining anchor are taken in cells of up to 64
-   neighbouring starts. A cell whose common middle part is unique drops out. A
-   cell that has an equal elsewhere, from its first start to its last end, is
-   repeated as a whole.
+Ranking every byte would need many times the disk that the texts take, so
+starts are ranked in cells of up to 64 neighbours. Each 400-byte string has an
+anchor, the position of its smallest 64-byte hash, and cells are laid out from
+the anchors. Equal strings have their anchors in the same place and so lie in the
+same place of a cell: no repeat is lost. Three rounds rank longer and longer strings:
+
+1. The middle that all strings of a cell share. If its rank is unique, so are
+   the strings, and the cell drops out.
+2. The whole cell, from its first start to its last end. If it has an equal, all
+   its strings are repeated.
 3. In cells that are neither, at the edges of repeated passages, each 400-byte
-   string is ranked by itself.
+   string by itself.
 
 Ranks are 64-bit hashes.
 """
@@ -81,7 +81,7 @@ def anchors(hashes: np.ndarray) -> np.ndarray:
 
 
 def _cells(docs: DataFrame) -> DataFrame:
-    """All cells: the anchor's rank, those of the middle and of the whole, the text and its starts."""
+    """All cells: the ranks of their middle and of the whole, their text and their starts."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
@@ -101,13 +101,13 @@ def _cells(docs: DataFrame) -> DataFrame:
                 shape = ((anchor - first) * LENGTH + anchor - last).astype(np.uint64)
                 whole = mixed(strings.of(first, last + LENGTH) + shape)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (ranks[anchor].view(np.int64), core.view(np.int64), whole.view(np.int64),
+                    [pa.array(x) for x in (core.view(np.int64), whole.view(np.int64),
                                            ids[owner[first]], place[first].astype(np.int32),
                                            (last - first + 1).astype(np.int32))],
-                    ["anchor", "core", "whole", "doc_id", "start", "n"])
+                    ["core", "whole", "doc_id", "start", "n"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "anchor long, core long, whole long, doc_id long, start int, n int")
+        cut, "core long, whole long, doc_id long, start int, n int")
 
 
 def _more_than_one(rows: DataFrame, rank: str) -> DataFrame:
@@ -139,11 +139,8 @@ def _single_strings(cells: DataFrame, docs: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Where 400-byte strings start that also start elsewhere: ``doc_id``, ``start``, ``n`` starts in a row."""
-    cells = _cells(docs)
-    ranked = materialize(cells, "cells")
-    left = materialize(ranked.join(_more_than_one(ranked, "anchor"), "anchor", "left_semi")
-                       .drop("anchor"), "repeated-anchors")
-    left = materialize(left.join(_more_than_one(left, "core"), "core", "left_semi"), "repeated-cores")
+    cells = materialize(_cells(docs), "cells")
+    left = materialize(cells.join(_more_than_one(cells, "core"), "core", "left_semi"), "repeated-cores")
     wholes = left.groupBy("core", "whole").agg(
         F.count("*").alias("places"), F.min(F.struct("doc_id", "start", "n")).alias("example"))
     wholes = materialize(wholes, "whole-cells")
