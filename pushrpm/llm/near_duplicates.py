@@ -7,9 +7,9 @@ zeros and the ten bits that follow are kept, 16 bits in all. Documents that agre
 in a band of registers are candidates. The estimate from whole sketches drops most
 of the false ones, and full shingle sets decide on the rest.
 
-Large groups never expand into all pairs. Documents with equal sets stand for
-each other. Within a band's group all are first compared with two of them;
-afterwards only pairs that are not yet connected are looked at.
+Large groups do not expand into all pairs. Documents with equal sets stand for
+each other. Within a band's group all are compared with one member at a time, and
+only pairs that are not connected by then are looked at singly.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ MANTISSA_BITS = 10
 #: How often two different hashes, the smallest of their buckets, give one register.
 CHANCE_MATCH = 2.0 ** -MANTISSA_BITS / 3
 SPREAD = 5.0
+#: For each bucket the order in which it looks for a filled one if it is empty itself.
+SUBSTITUTES = np.argsort(np.random.default_rng(20_13).random((BUCKETS, BUCKETS)), axis=1)
+STAR_ROUNDS = 6
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -47,11 +50,16 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
-    """One key for each band that is not empty."""
-    bands = sketch.reshape(-1, BAND).astype(np.uint64)
-    packed = bands @ (np.uint64(1) << np.arange(0, 16 * BAND, 16, np.uint64))
-    keys = mixed(mixed(packed) + np.arange(len(bands), dtype=np.uint64))
-    return keys[packed > 0]
+    """One key for each band of a sketch that is not empty.
+
+    In a short text most buckets are empty. Each takes the register of another
+    bucket then, so that a band always rests on four draws from the set and one
+    shared phrase does not make two short texts candidates.
+    """
+    filled = sketch > 0
+    dense = np.where(filled, sketch, sketch[SUBSTITUTES[np.arange(BUCKETS), filled[SUBSTITUTES].argmax(axis=1)]])
+    packed = dense.reshape(-1, BAND).astype(np.uint64) @ (np.uint64(1) << np.arange(0, 16 * BAND, 16, np.uint64))
+    return mixed(mixed(packed) + np.arange(len(packed), dtype=np.uint64))
 
 
 def estimated_jaccard(a: np.ndarray, b: np.ndarray) -> tuple[float, int]:
@@ -131,6 +139,49 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(pairs.join(seconds, "b").join(firsts, "a").mapInArrow(verify, "a long, b long"), "linked")
 
 
+def _stars(members: DataFrame, seed: int) -> DataFrame:
+    """Pairs of each band's members with one of them, unless the two are connected already."""
+    order = F.struct(F.xxhash64("doc_id", "band", F.lit(seed)), "doc_id", "component")
+    star = members.groupBy("band").agg(F.min(order).alias("star"))
+    return (members.join(star, "band").filter("component <> star.component")
+            .select(F.least("doc_id", "star.doc_id").alias("a"), F.greatest("doc_id", "star.doc_id").alias("b"))
+            .distinct())
+
+
+def _all_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between distinct sets that connect all documents which similar sets connect.
+
+    A round compares every member of a band's group with one of them, which
+    connects most of a large group at a cost that grows with its size, not
+    with its square. Groups that are connected then drop out. Once the pairs
+    that are still apart are no more than a few per member, or the rounds
+    connect nothing new, all of those pairs are compared.
+    """
+    bands = _band_members(sets)
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    members = materialize(bands.join(shared, "band").withColumn("component", F.col("doc_id")), "band-members")
+    links = None
+    for seed in range(STAR_ROUNDS):
+        found = _linked(materialize(_likely(_stars(members, seed), sets), "star-pairs"), docs)
+        links = found if links is None else links.unionByName(found)
+        labels = connected_components(links)
+        members = (members.select("band", "doc_id").join(labels, F.col("doc_id") == F.col("node"), "left")
+                   .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+        apart = (members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                 .filter("x < y").select("band"))
+        members = materialize(members.join(apart, "band"), "band-members")
+        sizes = members.groupBy("band", "component").agg(F.count("*").alias("n"))
+        pairs = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+        left = pairs.agg(F.sum("n").alias("rows"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)
+                         .alias("pairs")).first()
+        if not left["rows"] or left["pairs"] <= 2 * left["rows"] or found.isEmpty():
+            break
+    others = members.select("band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
+    rest = (members.withColumnRenamed("doc_id", "a").join(others, "band")
+            .filter("a < b AND component <> component_b").select("a", "b").distinct())
+    return links.unionByName(_linked(materialize(_likely(rest, sets), "other-pairs"), docs))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
@@ -145,28 +196,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("fingerprint", "n_shingles")
         .agg(F.min(F.struct("doc_id", "sketch")).alias("first"), F.count("*").alias("copies"))
         .select("fingerprint", "first.*", "copies"), "distinct-sets")
-    bands = _band_members(sets)
-    groups = (bands.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .filter("low < high"))
-    members = materialize(bands.join(groups, "band"), "band-members")
-
-    stars = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("doc_id").alias("b")).filter("a <> b")
-    tried = materialize(_likely(stars.distinct(), sets), "star-pairs")
-    links = _linked(tried, docs)
-    labels = connected_components(links)
-
-    # What the comparisons with two members left apart is compared within its group.
-    labelled = (members.select("band", "doc_id").join(labels, F.col("doc_id") == F.col("node"), "left")
-                .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed_bands = (labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                   .filter("x < y").select("band"))
-    apart = materialize(labelled.join(mixed_bands, "band"), "mixed-bands")
-    others = apart.select("band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    rest = (apart.withColumnRenamed("doc_id", "a").join(others, "band")
-            .filter("a < b AND component <> component_b").select("a", "b").distinct())
-    more = _linked(materialize(_likely(rest, sets), "other-pairs"), docs)
-    labels = connected_components(links.unionByName(more))
-
+    labels = connected_components(_all_links(sets, docs))
     components = sets.join(labels, F.col("doc_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
     found = F.coalesce("component_id", "doc_id")
