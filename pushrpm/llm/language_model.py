@@ -33,6 +33,7 @@ STRENGTH = 1.0
 SMOOTHING = 0.1
 GROUP_TOKENS = 1 << 20
 LIST_TOKENS = 1024
+DOC_BLOCK = 1024
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -80,7 +81,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     counted = _texts(docs).mapInArrow(count, "word long, context int, n long")
     by_context = counted.groupBy("word", "context").agg(F.sum("n").alias("n"))
     return materialize(by_context.groupBy("word").agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("context", "n")).alias("seen")), "word-counts")
+        F.sum("n").alias("total"), F.array_sort(F.collect_list(F.struct("context", "n"))).alias("seen")), "word-counts")
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -191,60 +192,75 @@ def train(docs: DataFrame, passes: int = 2, sweeps: int = 8, burn_in: int = 3) -
             if not len(batch):
                 continue
             found, seen = _sweep(batch, rooms, sweeps, burn_in), batch["seen"]
-            cuts = seen.offsets.to_numpy() - seen.offsets.to_numpy()[0]
+            cuts = seen.offsets.to_numpy()[:-1] - seen.offsets.to_numpy()[0]
             contexts = seen.flatten().field("context").to_numpy().astype(np.uint8)
-            spans = list(zip(cuts, cuts[1:], strict=False))
             yield pa.RecordBatch.from_arrays(
-                [batch["word"], batch["total"], pa.array(found["parent"]),
-                 pa.array([contexts[a:b].tobytes() for a, b in spans], pa.binary()),
-                 pa.array([found["own"][a:b].tobytes() for a, b in spans], pa.binary())],
+                [batch["word"], batch["total"], pa.array(found["parent"]), _as_binary(contexts, cuts),
+                 _as_binary(found["own"], cuts)],
                 ["word", "total", "parent", "contexts", "own"])
 
     model = words.mapInArrow(predict, "word long, total long, parent double, contexts binary, own binary")
     return materialize(model, "language-model"), rooms
 
 
+def _as_binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """A binary column whose rows are the stretches of ``values`` between cuts."""
+    offsets = (np.append(cuts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _from_binary(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a binary column in one array, and how many each row has (0 if null)."""
+    _, offsets, data = column.buffers()
+    cuts = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[cuts[0]:cuts[-1]].view(kind)
+    return values, np.diff(cuts) // np.dtype(kind).itemsize
+
+
 def _occurrences(docs: DataFrame) -> DataFrame:
     """For each word lists of the documents (as differences) and contexts in which it stands."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, ids, contexts in _tokens(batches):
-            order = np.lexsort((contexts, ids, words))
+            order = np.argsort(words, kind="stable")
             words, ids, contexts = words[order], ids[order], contexts[order]
             firsts = np.flatnonzero(np.diff(words, prepend=~words[:1]))
             # A common word's list is cut, so that no row grows with the corpus.
-            cuts = np.unique(np.concatenate([firsts, *(np.arange(a, b, LIST_TOKENS) for a, b in zip(
-                firsts, np.append(firsts[1:], len(words)), strict=True) if b - a > LIST_TOKENS)]))
+            place = np.arange(len(words)) - np.repeat(firsts, np.diff(firsts, append=len(words)))
+            cuts = np.flatnonzero(place % LIST_TOKENS == 0)
             steps = np.diff(ids, prepend=0)
             steps[cuts] = ids[cuts]
-            spans = list(zip(cuts, np.append(cuts[1:], len(words)), strict=True))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words[cuts].view(np.int64)), pa.array([steps[a:b].tobytes() for a, b in spans], pa.binary()),
-                 pa.array([contexts[a:b].tobytes() for a, b in spans], pa.binary())], ["word", "docs", "places"])
+                [pa.array(words[cuts].view(np.int64)), _as_binary(steps, cuts), _as_binary(contexts, cuts)],
+                ["word", "docs", "places"])
 
     return _texts(docs).mapInArrow(index, "word long, docs binary, places binary")
 
 
-def _score_lists(batch: pa.RecordBatch, rooms: Restaurants) -> np.ndarray:
+def _score_lists(batch: pa.RecordBatch, rooms: Restaurants) -> tuple[np.ndarray, ...]:
     """By token: doc_id, whether the word is known, its smoothed and its model log10 probability."""
-    places = [np.frombuffer(x, np.uint8) for x in batch["places"].to_pylist()]
-    row = np.repeat(np.arange(len(batch)), [len(x) for x in places])
-    context = np.concatenate(places)
-    ids = np.concatenate([np.cumsum(np.frombuffer(x, np.int64)) for x in batch["docs"].to_pylist()])
+    context, sizes = _from_binary(batch["places"], np.uint8)
+    row = np.repeat(np.arange(len(batch)), sizes)
+    steps, _ = _from_binary(batch["docs"], np.int64)
+    summed = np.concatenate([np.zeros(1, np.int64), np.cumsum(steps)])
+    ids = summed[1:] - np.repeat(summed[np.cumsum(sizes) - sizes], sizes)
     total = batch["total"].fill_null(0).to_numpy()
     parent = batch["parent"].fill_null(rooms.new_word()).to_numpy()
-    known = [np.frombuffer(x or b"", np.uint8) for x in batch["contexts"].to_pylist()]
-    keys = np.concatenate([r * CONTEXTS + x.astype(np.int64) for r, x in enumerate(known)])
-    own = np.concatenate([np.frombuffer(x or b"", np.float64) for x in batch["own"].to_pylist()] + [np.zeros(1)])
-    order = np.argsort(keys)
+    known, widths = _from_binary(batch["contexts"], np.uint8)
+    own, _ = _from_binary(batch["own"], np.float64)
+    # Rows are in order and so are the contexts of a row, so the keys are sorted.
+    keys = np.repeat(np.arange(len(batch)), widths) * CONTEXTS + known
     wanted = row * CONTEXTS + context
-    at = np.searchsorted(keys, wanted, sorter=order)
-    hit = at < len(keys)
-    hit[hit] = keys[order[at[hit]]] == wanted[hit]
-    extra = np.zeros(len(row))
-    extra[hit] = own[order[at[hit]]]
+    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+    extra = np.where(keys[at] == wanted, own[at], 0.0) if len(keys) else np.zeros(len(row))
     base = np.log10((total + SMOOTHING) / (rooms.tokens + SMOOTHING * (rooms.words + 1)))
     score = np.log10(extra + rooms.new_table()[context] * parent[row])
-    return np.rec.fromarrays([ids, total[row] > 0, base[row], score], names="doc_id,known,base,score")
+    return ids, total[row] > 0, base[row], score
+
+
+def _add_up(ids: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sums of the columns for each distinct id, in order."""
+    distinct, at = np.unique(ids, return_inverse=True)
+    return distinct, *(np.bincount(at, column, len(distinct)) for column in columns)
 
 
 def score(docs: DataFrame, model: DataFrame, rooms: Restaurants) -> DataFrame:
@@ -256,41 +272,48 @@ def score(docs: DataFrame, model: DataFrame, rooms: Restaurants) -> DataFrame:
     without a doc_id are left out. The perplexity is 10 ** (-score / n_tokens).
 
     Words travel to the model, not the model to the texts, so neither has to
-    fit in one task.
+    fit in one task. What a task finds for neighbouring documents travels back
+    in one row.
     """
-    def summed(parts: list[np.ndarray]) -> np.ndarray:
-        tokens = np.concatenate(parts)
-        ids, at = np.unique(tokens["doc_id"], return_inverse=True)
-        columns = [np.bincount(at, tokens[k]) for k in ("n", "known", "base", "score")]
-        return np.rec.fromarrays([ids, *columns], names="doc_id,n,known,base,score")
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+    names = ["n_tokens", "n_known", "base_score", "score"]
+
+    def add_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
-            for start in range(0, len(batch), 2000):
-                found = _score_lists(batch.slice(start, 2000), rooms)
-                ones = np.ones(len(found))
-                held.append(summed([np.rec.fromarrays(
-                    [found["doc_id"], ones, found["known"], found["base"], found["score"]],
-                    names="doc_id,n,known,base,score")]))
-                if sum(map(len, held)) > 2 * GROUP_TOKENS:
-                    held = [summed(held)]
-                    if len(held[0]) > GROUP_TOKENS:
-                        yield as_batch(held.pop())
+            if len(batch):
+                ids, *found = _score_lists(batch, rooms)
+                held.append(_add_up(ids, np.ones(len(ids)), *found))
+            if sum(len(x[0]) for x in held) > 2 * GROUP_TOKENS:
+                held = [_add_up(*map(np.concatenate, zip(*held, strict=True)))]
+                if len(held[0][0]) > GROUP_TOKENS:
+                    yield packed(held.pop())
         if held:
-            yield as_batch(summed(held))
+            yield packed(_add_up(*map(np.concatenate, zip(*held, strict=True))))
 
-    def as_batch(sums: np.ndarray) -> pa.RecordBatch:
+    def packed(sums: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        blocks = sums[0] // DOC_BLOCK
+        cuts = np.flatnonzero(np.diff(blocks, prepend=~blocks[:1]))
+        places = (sums[0] - blocks * DOC_BLOCK).astype(np.uint16)
+        kinds = (np.uint32, np.uint32, np.float64, np.float64)
         return pa.RecordBatch.from_arrays(
-            [pa.array(sums["doc_id"]), pa.array(sums["n"].astype(np.int64)), pa.array(sums["known"].astype(np.int64)),
-             pa.array(sums["base"]), pa.array(sums["score"])],
-            ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    return (_occurrences(docs).join(model, "word", "left")
-            .select("docs", "places", "total", "parent", "contexts", "own")
-            .mapInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-            .groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in names)))
+            [pa.array(blocks[cuts]), _as_binary(places, cuts),
+             *(_as_binary(x.astype(kind), cuts) for x, kind in zip(sums[1:], kinds, strict=True))],
+            ["block", "places", *names])
+
+    def unpack(block: pa.Table) -> pa.Table:
+        columns = [np.concatenate([_from_binary(chunk, kind)[0] for chunk in block[name].chunks])
+                   for name, kind in zip(["places", *names], (np.uint16, np.uint32, np.uint32, np.float64, np.float64),
+                                         strict=True)]
+        places, tokens, known, base, model_score = _add_up(*columns)
+        return pa.table({"doc_id": block["block"][0].as_py() * DOC_BLOCK + places.astype(np.int64),
+                         "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64),
+                         "base_score": base, "score": model_score})
+
+    lists = _occurrences(docs).join(model, "word", "left").select(
+        "docs", "places", "total", "parent", "contexts", "own")
+    return (lists.mapInArrow(add_lists, "block long, places binary, " + ", ".join(f"{x} binary" for x in names))
+            .groupBy("block").applyInArrow(
+                unpack, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
 
 
 def held_out(doc_id: Column, parts: int = 10) -> Column:
