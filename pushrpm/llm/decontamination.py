@@ -67,22 +67,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame,
     sketches = materialize(item_sketches(benchmark, min_containment), "item-sketches")
     hashes = docs.select("doc_id", F.explode(shingles(F.col("text"), hashed=True)).alias("shingle_hash"))
     candidates = hashes.join(sketches, "shingle_hash").select("doc_id", "item_id").distinct()
-    items = benchmark.select("item_id", shingles(F.col("text")).alias("item_shingles"))
-    wanted = materialize(
-        candidates.join(items, "item_id").groupBy("doc_id")
-        .agg(F.collect_set(F.struct("item_id", "item_shingles")).alias("items")), "candidate-items")
-
-    def compare(doc_shingles: Column) -> Column:
-        return F.transform("items", lambda item: F.struct(
-            item["item_id"].alias("item_id"),
-            F.size(F.array_intersect(item["item_shingles"], doc_shingles)).cast("long").alias("n_shared"),
-            F.size(item["item_shingles"]).cast("long").alias("n_shingles")))
-
-    compared = (docs.select("doc_id", "text").join(wanted, "doc_id")
-                .select("doc_id", F.explode(let(shingles(F.col("text")), compare)).alias("found")))
-    return (compared.select("doc_id", "found.*")
-            .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-            .filter(F.col("containment") >= min_containment).distinct())
+    # Only ids are kept per document, so that this table stays small next to the texts.
+    wanted = materialize(candidates.groupBy("doc_id").agg(F.collect_set("item_id").alias("items")), "candidates")
+    items = materialize(benchmark.select("item_id", shingles(F.col("text")).alias("item_shingles")), "item-shingles")
+    suspects = (docs.select("doc_id", "text").join(wanted, "doc_id")
+                .select("doc_id", "items", shingles(F.col("text")).alias("doc_shingles"))
+                .select("doc_id", F.explode("items").alias("item_id"), "doc_shingles"))
+    return (suspects.join(items, "item_id").select(
+        "doc_id", "item_id",
+        F.size(F.array_intersect("item_shingles", "doc_shingles")).cast("long").alias("n_shared"),
+        F.size("item_shingles").cast("long").alias("n_shingles"))
+        .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+        .filter(F.col("containment") >= min_containment).distinct())
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
