@@ -9,8 +9,11 @@ and return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pushrpm.config import DEFAULT_AS_OF
 from pushrpm.plans import approx, charts, cohort_report, coverage, jobs, models, quality, trends
 from pushrpm.plans import segment_report
 from pushrpm.operators.keys import segment_list as _segment_list
@@ -307,15 +310,16 @@ def rate_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sources ----------------------------------------------------------------------------------
 
 def source_rate_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rate table read as eight scans of disjoint date ranges."""
+    """The rate table read once and dealt to eight tasks by date range."""
     return read_parquet_by_dates(spark, tables.table_path(data_dir, "daily_rpc"), DAILY_RPC)
 
 
-def source_query_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A caller's SQL over the source tables: here, activity receives per rate day."""
-    _rates(spark, data_dir).createOrReplaceTempView("daily_rpc")
-    _activity(spark, data_dir).createOrReplaceTempView("user_metrics")
-    return spark.sql(SOURCE_QUERY)
+def source_query_read(spark: SparkSession, data_dir: str, query: str | None = None) -> DataFrame:
+    """A caller's SQL over the source tables: by default, receives per day and country as both tables have them.
+
+    The statement names the tables as ``{daily_rpc}`` and ``{user_metrics}``.
+    """
+    return spark.sql(query or SOURCE_QUERY, daily_rpc=_rates(spark, data_dir), user_metrics=_activity(spark, data_dir))
 
 
 # The statement ``source_query_read`` runs by default: receives per day and
@@ -324,10 +328,10 @@ SOURCE_QUERY = """
 SELECT coalesce(a.date, r.date) AS date, coalesce(a.country, r.country) AS country,
        a.activity_receives, r.feed_receives
 FROM (SELECT date, upper(rtrim(country)) AS country, sum(receives) AS activity_receives
-      FROM user_metrics GROUP BY date, upper(rtrim(country))) a
+      FROM {user_metrics} GROUP BY date, upper(rtrim(country))) a
 FULL OUTER JOIN
      (SELECT date, upper(rtrim(country)) AS country, sum(receives) AS feed_receives
-      FROM daily_rpc GROUP BY date, upper(rtrim(country))) r
+      FROM {daily_rpc} GROUP BY date, upper(rtrim(country))) r
   ON a.date = r.date AND a.country <=> r.country
 """
 
@@ -365,9 +369,9 @@ def age_cohort_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                       f"{output_root(spark)}/weekly")
 
 
-def daily_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_report_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return jobs.daily_report_run(_rates(spark, data_dir), _activity(spark, data_dir),
-                                 _segments(spark, data_dir), f"{output_root(spark)}/daily")
+                                 _segments(spark, data_dir), f"{output_root(spark)}/daily", as_of)
 
 
 def rate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,8 +379,10 @@ def rate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of one table folder; it stays in the output folder, so the next run continues it."""
+    source = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
     return jobs.incremental_history_refresh(_rates(spark, data_dir),
-                                            scratch_path(spark, "rpm-history"))
+                                            f"{output_root(spark)}/rpm-history/{source}")
 
 
 # Streaming -------------------------------------------------------------------------------------

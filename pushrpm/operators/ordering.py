@@ -4,16 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pushrpm.operators.joins import broadcast_if_small
-
-# Rows per file stay below 2**40, so (file number, row index) packs into one long.
-ROW_INDEX_BITS = 40
-# One row per stored file; a table of more files than this is numbered by a shuffle join.
-FILE_BROADCAST_ROWS = 1_000_000
 
 
 def total_last(df: DataFrame, partition: Sequence[str], label: str = "advertiser",
@@ -28,23 +21,11 @@ def total_last(df: DataFrame, partition: Sequence[str], label: str = "advertiser
 
 
 def with_storage_position(df: DataFrame, name: str = "pos") -> DataFrame:
-    """Add ``name``: each row's place in storage order, as a long.
+    """Add ``name``: each row's place in storage order, as a value to sort by.
 
     Storage order is the order of the files' paths, then the row's index in
     its Parquet file. It does not depend on how the scan is split into
-    tasks, so a rerun or a retried task sees the same positions. The files
-    are numbered once from their distinct paths (one row per file). A frame
-    not read straight from files has no storage order; it gets the id Spark
-    generates per split instead.
+    tasks, so a rerun or a retried task sees the same positions. Only a frame
+    read straight from Parquet files has one; others are rejected.
     """
-    try:
-        located = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                            F.col("_metadata.row_index").alias("_row"))
-        located.schema
-    except AnalysisException:
-        return df.withColumn(name, F.monotonically_increasing_id())
-    files = located.select("_file").distinct()
-    numbered = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).alias("_file_no"))
-    out = located.join(broadcast_if_small(numbered, FILE_BROADCAST_ROWS), "_file")
-    position: Column = F.shiftleft(F.col("_file_no").cast("long"), ROW_INDEX_BITS) + F.col("_row")
-    return out.withColumn(name, position).drop("_file", "_file_no", "_row")
+    return df.withColumn(name, F.struct("_metadata.file_path", "_metadata.row_index"))

@@ -34,28 +34,16 @@ def approx_rpm_quantiles(daily_rpc: DataFrame, segments: DataFrame, accuracy: in
                       F.col("q")[2].alias("p99"))
 
 
-def approx_distinct_advertisers(user_metrics: DataFrame, rsd: float = 0.01,
-                                exact_below: int = 200) -> DataFrame:
-    """Approximate distinct advertisers per day and country of the activity.
-
-    HyperLogLog++ with relative standard deviation ``rsd`` for every group;
-    groups whose estimate is below ``exact_below`` are recounted exactly, so
-    small counts carry no sketch error. The recount touches only rows of
-    those small groups.
+def approx_distinct_advertisers(user_metrics: DataFrame) -> DataFrame:
+    """Distinct advertisers per day and country of the activity.
+
+    The rows are first reduced to one per day, country and advertiser, partly
+    before the shuffle. What is left is so small that counting it exactly costs
+    no more than a sketch, so the counts carry no error.
     """
     keyed = user_metrics.select("date", country_key("country").alias("country"),
-                                advertiser_key("advertiser").alias("adv_key"))
-    est = keyed.groupBy("date", "country").agg(
-        F.approx_count_distinct("adv_key", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select("date", "country")
-    cond = [keyed["date"] == small["date"], keyed["country"].eqNullSafe(small["country"])]
-    exact = (keyed.join(small, cond, "left_semi")
-                  .groupBy("date", "country")
-                  .agg(F.count_distinct("adv_key").alias("exact")))
-    cond2 = [est["date"] == exact["date"], est["country"].eqNullSafe(exact["country"])]
-    out = est.join(exact, cond2, "left")
-    return out.select(est["date"], est["country"],
-                      F.coalesce(exact["exact"], est["estimate"]).cast("long").alias("advertisers"))
+                                advertiser_key("advertiser").alias("adv_key")).distinct()
+    return keyed.groupBy("date", "country").agg(F.count("adv_key").alias("advertisers"))
 
 
 def approx_heavy_advertisers(user_metrics: DataFrame, min_share: float = 0.01) -> DataFrame:

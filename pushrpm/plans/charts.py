@@ -17,11 +17,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushrpm.config import BLENDED_LABEL, EMPTY_CELL, TICK_HEADROOM, TICK_STEP, TOTAL_LABEL
 from pushrpm.functions.formats import format_count, format_dollars
+from pushrpm.functions.keys import advertiser_key, display_name
 from pushrpm.operators.grid import value_grid
 from pushrpm.operators.ordering import total_last
 from pushrpm.operators.pivot import distinct_labels, pivot_unique, quoted
@@ -30,46 +31,56 @@ SEGMENT = ["country", "platform"]
 NO_ADVERTISER = "(no advertiser)"
 
 
-def series_label(total_label: str, reserved: Sequence[str]) -> "F.Column":
-    """Column label of a report row in the wide series.
+def advertiser_labels(names: dict[str | None, str | None], reserved: Sequence[str]) -> dict[str | None, str]:
+    """A column label for each advertiser, given by its key and display name.
 
-    The total row takes ``total_label``. An advertiser keeps its name, except
-    that a NULL advertiser becomes ``(no advertiser)`` and a name equal to a
-    key column or the total label gets `` (advertiser)`` appended, so no
-    detail column can be mistaken for the total.
+    Spark compares column names ignoring case, so labels must differ by more.
+    A NULL advertiser becomes ``(no advertiser)``. A name that a key column,
+    the total or an earlier advertiser has gets `` (advertiser)`` appended.
     """
-    name = F.coalesce(F.col("advertiser"), F.lit(NO_ADVERTISER))
-    clash = name.isin(*reserved, total_label)
-    detail = F.when(clash, F.concat(name, F.lit(" (advertiser)"))).otherwise(name)
-    return F.when(F.col("is_total"), F.lit(total_label)).otherwise(detail)
+    taken, labels = {name.lower() for name in reserved}, {}
+    for key, name in sorted(names.items(), key=lambda x: (x[1] is not None, x[1] or "", x[0] or "")):
+        label = NO_ADVERTISER if name is None else name
+        while label.lower() in taken:
+            label += " (advertiser)"
+        taken.add(label.lower())
+        labels[key] = label
+    return labels
 
 
-def _series(report: DataFrame, value: str, total_label: str, advertisers=None) -> DataFrame:
+def _series(report: DataFrame, value: str, total_label: str) -> DataFrame:
     index = [*SEGMENT, "date"]
-    labelled = report.select(*index, series_label(total_label, index).alias("label"), value)
-    if advertisers is None:
-        labels = [x for x in distinct_labels(labelled.where(F.col("label") != total_label), "label")]
-    else:
-        labels = list(advertisers)
-    labels = labels + [total_label]
-    wide = pivot_unique(labelled, index, "label", value, labels)
-    return wide.select(*index, *[quoted(x) for x in labels])
-
-
-def receives_series(report: DataFrame, advertisers: Sequence[str] | None = None) -> DataFrame:
+    keyed = report.withColumn("key", advertiser_key("advertiser"))
+    names = {r["key"]: r["name"] for r in keyed.where(~F.col("is_total")).groupBy("key")
+             .agg(display_name("advertiser").alias("name")).collect()}
+    labels = advertiser_labels(names, [*index, total_label])
+    # Cells are gathered under prefixed keys, so no name can clash with another column on the way.
+    cell = (F.when(F.col("is_total"), "total").when(F.col("key").isNull(), "no advertiser")
+            .otherwise(F.concat(F.lit("advertiser:"), "key")))
+    columns = {"no advertiser" if key is None else f"advertiser:{key}": labels[key]
+               for key in sorted(labels, key=lambda key: labels[key])}
+    columns["total"] = total_label
+    wide = pivot_unique(keyed.select(*index, cell.alias("cell"), value), index, "cell", value, list(columns))
+    return wide.toDF(*index, *columns.values())
+
+
+def receives_series(report: DataFrame) -> DataFrame:
     """Receives per segment and day: one column per advertiser, plus ``Total``."""
-    return _series(report, "receives", TOTAL_LABEL, advertisers)
+    return _series(report, "receives", TOTAL_LABEL)
 
 
-def rpm_series(report: DataFrame, advertisers: Sequence[str] | None = None) -> DataFrame:
+def rpm_series(report: DataFrame) -> DataFrame:
     """RPM per segment and day: one column per advertiser, plus ``Blended``."""
-    return _series(report, "rpm", BLENDED_LABEL, advertisers)
+    return _series(report, "rpm", BLENDED_LABEL)
 
 
 def _table(report: DataFrame, cell, total_label: str, dates=None) -> DataFrame:
+    # One row per advertiser, however its name is spelled on the days of the window.
+    same = Window.partitionBy(*SEGMENT, "is_total", advertiser_key("advertiser"))
+    name = F.min("advertiser").over(same)
     labelled = report.select(
         *SEGMENT, "date", "is_total",
-        F.when(F.col("is_total"), F.lit(total_label)).otherwise(F.col("advertiser")).alias("advertiser"),
+        F.when(F.col("is_total"), F.lit(total_label)).otherwise(name).alias("advertiser"),
         cell.alias("cell"),
         F.date_format("date", "yyyy-MM-dd").alias("day"),
     )

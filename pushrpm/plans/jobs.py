@@ -24,12 +24,12 @@ from pushrpm.config import DEFAULT_AS_OF
 from pushrpm.functions.dates import as_date, in_window
 from pushrpm.functions.keys import advertiser_key, country_key, display_name, platform_key
 from pushrpm.functions.measures import per_mille, round_cents
-from pushrpm.operators.joins import broadcast_if_small
 from pushrpm.operators.ordering import with_storage_position
 from pushrpm.plans import charts
 from pushrpm.plans.cohort_report import age_cohort_rpm
 from pushrpm.plans.quality import quarantined_rate_rows, rate_key_validation
 from pushrpm.plans.segment_report import advertiser_rpm, backfill_segment_report, report_dates
+from pushrpm.session import checkpoint_root
 from pushrpm.sources.files import (
     read_by_segment,
     read_csv,
@@ -217,12 +217,14 @@ def backfill_job(daily_rpc: DataFrame, segments: DataFrame, path: str,
                  first=_dt.date(2025, 8, 10), last=_dt.date(2025, 11, 1)) -> DataFrame:
     """Write the backfilled report partitioned by as_of, replacing only those as_of days."""
     rows = backfill_segment_report(daily_rpc, segments, first, last)
-    write_partitions(rows, path, "as_of")
     spark = daily_rpc.sparkSession
+    # A row of NULLs per day makes sure that a day whose report is now empty is replaced too.
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(as_date(first)), F.lit(as_date(last)))).alias("as_of"))
+    write_partitions(rows.unionByName(days, allowMissingColumns=True), path, "as_of")
     stored = spark.read.schema(T.StructType(
         [f for f in rows.schema.fields if f.name != "as_of"] + [T.StructField("as_of", T.DateType())]
     )).parquet(path)
-    return stored.where(in_window("as_of", first, last)).select(*rows.columns)
+    return stored.where(in_window("as_of", first, last)).where(F.col("date").isNotNull()).select(*rows.columns)
 
 
 # Current rates and history ---------------------------------------------------
@@ -250,18 +252,7 @@ def rate_upsert(daily_rpc: DataFrame, order: str | None = None) -> DataFrame:
                          "row.revenue", "row.rpc", "deliveries")
 
 
-def merge_rates(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a delivery batch into the current rates: batch rows win per key."""
-    old = current.select("date", "country", "platform", "advertiser", "receives", "revenue", "rpc",
-                         F.lit(0).alias("generation"), F.monotonically_increasing_id().alias("pos"))
-    new = batch.select("date", "country", "platform", "advertiser", "receives", "revenue", "rpc",
-                       F.lit(1).alias("generation"), F.monotonically_increasing_id().alias("pos"))
-    both = old.unionByName(new).withColumn("delivery", F.struct("generation", "pos"))
-    return rate_upsert(both, order="delivery").drop("deliveries")
-
-
 HISTORY_KEYS = ["date", "country", "platform", "adv_key"]
-DAY_BROADCAST_ROWS = 100_000
 
 
 def history_rows(raw: DataFrame) -> DataFrame:
@@ -277,35 +268,18 @@ def history_rows(raw: DataFrame) -> DataFrame:
                       round_cents(per_mille("revenue", "receives")).alias("rpm"))
 
 
-def refresh_history(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Merge one batch of feed rows into the history under ``root``.
+def _day_digests(daily_rpc: DataFrame) -> DataFrame:
+    """One row per day of the feed: its number of rows and a checksum of them, in any order."""
+    checksum = F.sum(F.xxhash64(*DAILY_RPC.fieldNames()).cast("decimal(20,0)"))
+    return daily_rpc.groupBy("date").agg(F.count(F.lit(1)).alias("rows"), checksum.alias("checksum"))
 
-    The batch is first stored under ``raw/batch=<id>`` (rewriting the same
-    batch replaces it, never adds to it). The days it touches are then
-    recomputed from all stored batches and their history partitions replaced
-    (dynamic overwrite). Finally the batch id is recorded as done. A restart
-    at any step repeats steps that are idempotent, so no row counts twice.
-    """
-    raw_path, hist_path, done_path = f"{root}/raw", f"{root}/history", f"{root}/progress"
-    (batch.select(*DAILY_RPC.fieldNames()).withColumn("batch", F.lit(batch_id))
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("batch").parquet(raw_path))
-    raw = spark.read.schema(T.StructType(list(DAILY_RPC.fields) + [T.StructField("batch", T.LongType())])
-                            ).parquet(raw_path)
-    days = raw.where(F.col("batch") == batch_id).select("date").distinct()
-    # One row per calendar day of the batch; checked all the same before broadcasting.
-    touched = raw.join(broadcast_if_small(days, DAY_BROADCAST_ROWS), "date", "left_semi")
-    write_partitions(history_rows(touched), hist_path, "date")
-    spark.createDataFrame([(int(batch_id),)], "batch long").write.mode("append").parquet(done_path)
-
-
-def done_batches(spark: SparkSession, root: str) -> set[int]:
-    """Batch ids whose merge completed (a small progress table)."""
+
+def _merged_days(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The digests of the days as they were when last merged; none before the first refresh."""
     try:
-        rows = spark.read.schema("batch long").parquet(f"{root}/progress").distinct().collect()
+        return spark.read.schema(schema).parquet(f"{root}/progress")
     except AnalysisException:
-        return set()
-    return {r[0] for r in rows}
+        return spark.createDataFrame([], schema)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
@@ -318,22 +292,24 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
                  .select("date", "country", "platform", "advertiser", "receives", "revenue", "rpm"))
 
 
-def incremental_history_refresh(daily_rpc: DataFrame, root: str, batches: int = 4) -> DataFrame:
-    """Feed the rate table to the history in ``batches`` delivery batches.
+def incremental_history_refresh(daily_rpc: DataFrame, root: str) -> DataFrame:
+    """Bring the history under ``root`` up to date with the feed and return it.
 
-    A row's batch is a hash of its values, so a rerun (or a retried task)
-    puts every row in the same batch again; the rows of a day spread over
-    several batches, so later batches restate days merged before, as late
-    and corrected deliveries do. Batches already recorded as done are
-    skipped, so a restarted refresh resumes where it stopped.
+    Days that are new, or whose rows have changed since they were last merged,
+    are computed anew and replaced; all other days stay as they are. A day is
+    recorded as merged only after it is stored, so a refresh that was stopped
+    repeats the days that it had not finished, and no row counts twice.
     """
     spark = daily_rpc.sparkSession
-    positioned = daily_rpc.withColumn(
-        "batch", F.pmod(F.xxhash64(*DAILY_RPC.fieldNames()), F.lit(batches)))
-    done = done_batches(spark, root)
-    for b in range(batches):
-        if b not in done:
-            refresh_history(spark, positioned.where(F.col("batch") == b).drop("batch"), b, root)
+    checkpoint_root(spark)
+    now = _day_digests(daily_rpc)
+    changed = now.join(_merged_days(spark, root, now.schema), now.columns, "left_anti")
+    # Fixed before the history is written: these are the digests of the rows merged below.
+    changed = changed.checkpoint()
+    if not changed.isEmpty():
+        write_partitions(history_rows(daily_rpc.join(changed.select("date"), "date", "left_semi")),
+                         f"{root}/history", "date")
+        write_partitions(changed, f"{root}/progress", "date")
     return read_history(spark, root)
 
 
@@ -371,11 +347,6 @@ def split_validated(checked: DataFrame, root: str) -> DataFrame:
     return stored.select(*checked.columns)
 
 
-def clean_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The clean table written by :func:`split_validated`."""
-    return spark.read.schema(schema).parquet(f"{root}/rows/status=clean")
-
-
 def reason_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(REASON_COUNTS_SCHEMA).parquet(f"{root}/reason_counts")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import shutil
 from collections import Counter
@@ -237,16 +238,18 @@ def test_backfill_rerun_replaces_only_its_days(spark, workdir):
     assert rows_of(jobs.backfill_job(rates, segs, path, dt.date(2025, 9, 1), dt.date(2025, 9, 10))) == full
 
 
-def test_history_refresh_resumes_without_double_counting(spark, workdir):
+def test_history_refresh_merges_new_and_restated_days(spark, workdir):
     rates = tables.daily_rpc(spark, folder("sf0.01"))
-    root = os.path.join(workdir, "history")
-    positioned = rates.withColumn("batch", F.pmod(F.xxhash64(*DAILY_RPC.fieldNames()), F.lit(4)))
-    for b in (0, 1):
-        jobs.refresh_history(spark, positioned.where(F.col("batch") == b).drop("batch"), b, root)
-    jobs.refresh_history(spark, positioned.where(F.col("batch") == 1).drop("batch"), 1, root)
-    resumed = rows_of(jobs.incremental_history_refresh(rates, root, batches=4))
-    fresh = rows_of(jobs.incremental_history_refresh(rates, os.path.join(workdir, "fresh"), batches=1))
-    assert resumed == fresh
+    root, fresh = os.path.join(workdir, "history"), os.path.join(workdir, "fresh")
+    restated = dt.date(2025, 9, 5)
+    early = rates.where((F.col("date") < dt.date(2025, 9, 10))
+                        & ((F.col("date") != restated) | (F.col("country") == "US")))
+    jobs.incremental_history_refresh(early, root)
+    untouched = set(glob.glob(f"{root}/history/date=2025-09-04/*"))
+    merged = rows_of(jobs.incremental_history_refresh(rates, root))
+    assert merged == rows_of(jobs.incremental_history_refresh(rates, fresh))
+    assert set(glob.glob(f"{root}/history/date=2025-09-04/*")) == untouched
+    assert rows_of(jobs.incremental_history_refresh(rates, root)) == merged
 
 
 def test_streaming_totals_survive_a_restart(spark, workdir):
@@ -407,4 +410,4 @@ def test_storage_position_ignores_how_the_scan_is_split(spark):
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert positions[0] == positions[1]
-    assert [p[0] for p in positions[0]] == list(range(len(positions[0])))
+    assert [p[0].row_index for p in positions[0]] == list(range(len(positions[0])))
