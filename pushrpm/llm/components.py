@@ -18,16 +18,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     round at most.
     """
     links = materialize(edges.select("a", "b").filter("a <> b").distinct(), "links")
-    labels = materialize(links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                         .withColumn("component", F.col("node")), "labels")
+    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         moves = materialize(both.groupBy("a").agg(F.min("b").alias("to")).select(
             F.col("a").alias("from"), F.least("a", "to").alias("to")), "moves")
-        labels = materialize(labels.join(moves, F.col("component") == F.col("from"), "left").select(
-            "node", F.coalesce("to", "component").alias("component")), "labels")
+        labels = labels.join(moves, F.col("component") == F.col("from"), "left").select(
+            "node", F.coalesce("to", "component").alias("component"))
         links = materialize(
             links.join(moves, F.col("a") == F.col("from")).select(F.col("to").alias("a"), "b")
             .join(moves, F.col("b") == F.col("from")).select("a", F.col("to").alias("b"))
             .filter("a <> b").distinct(), "links")
-    return labels
+    return materialize(labels, "labels")

@@ -15,6 +15,7 @@ only pairs that are not connected by then are looked at singly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,6 @@ CHANCE_MATCH = 2.0 ** -MANTISSA_BITS / 3
 SPREAD = 5.0
 #: For each bucket the order in which it looks for a filled one if it is empty itself.
 SUBSTITUTES = np.argsort(np.random.default_rng(20_13).random((BUCKETS, BUCKETS)), axis=1)
-STAR_ROUNDS = 6
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -126,8 +126,11 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             found = []
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                for x, y in zip(shingle_sets(_encoded(part["text_a"])), shingle_sets(_encoded(part["text_b"])),
-                                strict=True):
+                firsts, seconds = _encoded(part["text_a"]), _encoded(part["text_b"])
+                # A text is often in many pairs, one after another.
+                distinct = list({*firsts, *seconds})
+                sets = dict(zip(distinct, shingle_sets(distinct), strict=True))
+                for x, y in ((sets[a], sets[b]) for a, b in zip(firsts, seconds, strict=True)):
                     both = len(np.intersect1d(x, y, assume_unique=True))
                     found.append(both > 0 and 100 * both >= MIN_PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
@@ -154,14 +157,14 @@ def _all_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     A round compares every member of a band's group with one of them, which
     connects most of a large group at a cost that grows with its size, not
     with its square. Groups that are connected then drop out. Once the pairs
-    that are still apart are no more than a few per member, or the rounds
-    connect nothing new, all of those pairs are compared.
+    that are still apart are no more than a few per member, or a round spares
+    fewer comparisons than it makes, all of those pairs are compared.
     """
     bands = _band_members(sets)
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     members = materialize(bands.join(shared, "band").withColumn("component", F.col("doc_id")), "band-members")
-    links = None
-    for seed in range(STAR_ROUNDS):
+    links, before = None, float("inf")
+    for seed in count():
         found = _linked(materialize(_likely(_stars(members, seed), sets), "star-pairs"), docs)
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links)
@@ -174,8 +177,9 @@ def _all_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
         pairs = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
         left = pairs.agg(F.sum("n").alias("rows"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)
                          .alias("pairs")).first()
-        if not left["rows"] or left["pairs"] <= 2 * left["rows"] or found.isEmpty():
+        if not left["rows"] or left["pairs"] <= 2 * left["rows"] or before - left["pairs"] <= left["rows"]:
             break
+        before = left["pairs"]
     others = members.select("band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
     rest = (members.withColumnRenamed("doc_id", "a").join(others, "band")
             .filter("a < b AND component <> component_b").select("a", "b").distinct())
