@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pushrpm.config import DEFAULT_AS_OF
-from pushrpm.plans import approx, charts, cohort_report, coverage, jobs, models, quality, trends
+from pushrpm.plans import approx, charts, cohort_report, coverage, deliveries, jobs, models, quality, trends
 from pushrpm.plans import segment_report
 from pushrpm.operators.keys import segment_list as _segment_list
 from pushrpm.session import output_root, scratch_path
@@ -64,12 +64,16 @@ def segment_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segment_list(_segments(spark, data_dir))
 
 
+def series_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charts.series_labels(_rates(spark, data_dir), _segments(spark, data_dir))
+
+
 def receives_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.receives_series(advertiser_rpm(spark, data_dir))
+    return charts.receives_series(advertiser_rpm(spark, data_dir), series_labels(spark, data_dir))
 
 
 def rpm_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.rpm_series(advertiser_rpm(spark, data_dir))
+    return charts.rpm_series(advertiser_rpm(spark, data_dir), series_labels(spark, data_dir))
 
 
 def receives_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,3 +424,22 @@ def streaming_unpriced_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_activity_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.run_activity_dedup(_stream(spark, data_dir, "user_metrics", USER_METRICS),
                                       *_run_dirs(spark, "activity-dedup"))
+
+
+# Feeds with load times -------------------------------------------------------
+
+def rate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.rate_versions(tables.rate_deliveries(spark, data_dir))
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.report_restatements(tables.rate_deliveries(spark, data_dir), _segments(spark, data_dir))
+
+
+def revenue_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.revenue_adjustments(tables.activity_deliveries(spark, data_dir),
+                                          tables.rate_deliveries(spark, data_dir))
+
+
+def rpm_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rpm_change_drivers(_rates(spark, data_dir), _segments(spark, data_dir))

@@ -15,63 +15,89 @@ and cover every segment in one job.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pushrpm.config import BLENDED_LABEL, EMPTY_CELL, TICK_HEADROOM, TICK_STEP, TOTAL_LABEL
+from pushrpm.config import (
+    BLENDED_LABEL,
+    DEFAULT_AS_OF,
+    EMPTY_CELL,
+    SEGMENT_WINDOW_DAYS,
+    TICK_HEADROOM,
+    TICK_STEP,
+    TOTAL_LABEL,
+)
+from pushrpm.functions.dates import window_bounds
 from pushrpm.functions.formats import format_count, format_dollars
 from pushrpm.functions.keys import advertiser_key, display_name
 from pushrpm.operators.grid import value_grid
 from pushrpm.operators.ordering import total_last
 from pushrpm.operators.pivot import distinct_labels, pivot_unique, quoted
+from pushrpm.plans.segment_report import advertiser_day_groups, segment_rows
 
 SEGMENT = ["country", "platform"]
-NO_ADVERTISER = "(no advertiser)"
+RESERVED_LABELS = [*SEGMENT, "date", TOTAL_LABEL.lower(), BLENDED_LABEL.lower()]
+NO_ADVERTISER, EMPTY_NAME = "(none)", "(empty)"
+SUFFIX = " (advertiser)"
 
 
-def advertiser_labels(names: dict[str | None, str | None], reserved: Sequence[str]) -> dict[str | None, str]:
-    """A column label for each advertiser, given by its key and display name.
+def advertiser_labels(names: DataFrame) -> DataFrame:
+    """The column label of each advertiser, from its key ``advertiser`` and its spelling ``name``.
 
     Spark compares column names ignoring case, so labels must differ by more.
-    A NULL advertiser becomes ``(no advertiser)``. A name that a key column,
-    the total or an earlier advertiser has gets `` (advertiser)`` appended.
+    A NULL and an empty name get a label in brackets. A label that a key
+    column, a total or another advertiser has gets `` (advertiser)`` appended
+    until it is free.
     """
-    taken, labels = {name.lower() for name in reserved}, {}
-    for key, name in sorted(names.items(), key=lambda x: (x[1] is not None, x[1] or "", x[0] or "")):
-        label = NO_ADVERTISER if name is None else name
-        while label.lower() in taken:
-            label += " (advertiser)"
-        taken.add(label.lower())
-        labels[key] = label
-    return labels
-
-
-def _series(report: DataFrame, value: str, total_label: str) -> DataFrame:
+    base = (F.when(F.col("advertiser").isNull(), NO_ADVERTISER).when(F.col("advertiser") == "", EMPTY_NAME)
+            .otherwise(F.col("name")))
+    special = "|".join([*RESERVED_LABELS, r"\(none\)", r"\(empty\)"])
+    # Only names that look like a special label can clash with one, and those are few.
+    alike = names.where(F.col("advertiser").rlike(rf"^({special})( \(advertiser\))*$"))
+    taken = alike.agg(F.collect_set("advertiser").alias("taken"))
+    suffixed = F.transform(F.sequence(F.lit(1), F.size("taken") + 1), lambda n: F.concat("base", F.repeat(F.lit(SUFFIX), n)))
+    free = F.filter(suffixed, lambda label: ~F.array_contains("taken", F.lower(label)))[0]
+    placeholder = F.coalesce(F.col("advertiser") == "", F.lit(True))
+    clashes = F.lower("base").isin(RESERVED_LABELS) | (placeholder & F.array_contains("taken", F.col("base")))
+    return (names.withColumn("base", base).crossJoin(F.broadcast(taken))
+            .select("advertiser", F.when(clashes, free).otherwise(F.col("base")).alias("label")))
+
+
+def series_labels(daily_rpc: DataFrame, segments: DataFrame, as_of=DEFAULT_AS_OF,
+                  days: int = SEGMENT_WINDOW_DAYS) -> DataFrame:
+    """The column label of every advertiser that the segment report shows on some day."""
+    groups = advertiser_day_groups(segment_rows(daily_rpc, segments, *window_bounds(as_of, days)))
+    names = (groups.where(~F.col("is_total")).groupBy(advertiser_key("advertiser").alias("advertiser"))
+             .agg(F.min("advertiser").alias("name"), F.max("raw_rpm").alias("best")).where("best > 0"))
+    return advertiser_labels(names.drop("best"))
+
+
+def _series(report: DataFrame, value: str, total_label: str, labels: DataFrame | None) -> DataFrame:
     index = [*SEGMENT, "date"]
     keyed = report.withColumn("key", advertiser_key("advertiser"))
-    names = {r["key"]: r["name"] for r in keyed.where(~F.col("is_total")).groupBy("key")
-             .agg(display_name("advertiser").alias("name")).collect()}
-    labels = advertiser_labels(names, [*index, total_label])
+    if labels is None:
+        labels = advertiser_labels(keyed.where(~F.col("is_total")).groupBy("key")
+                                   .agg(display_name("advertiser").alias("name"))
+                                   .withColumnRenamed("key", "advertiser"))
     # Cells are gathered under prefixed keys, so no name can clash with another column on the way.
     cell = (F.when(F.col("is_total"), "total").when(F.col("key").isNull(), "no advertiser")
             .otherwise(F.concat(F.lit("advertiser:"), "key")))
-    columns = {"no advertiser" if key is None else f"advertiser:{key}": labels[key]
-               for key in sorted(labels, key=lambda key: labels[key])}
+    columns = {"no advertiser" if row["advertiser"] is None else f"advertiser:{row['advertiser']}": row["label"]
+               for row in sorted(labels.collect(), key=lambda row: row["label"])}
     columns["total"] = total_label
     wide = pivot_unique(keyed.select(*index, cell.alias("cell"), value), index, "cell", value, list(columns))
     return wide.toDF(*index, *columns.values())
 
 
-def receives_series(report: DataFrame) -> DataFrame:
+def receives_series(report: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Receives per segment and day: one column per advertiser, plus ``Total``."""
-    return _series(report, "receives", TOTAL_LABEL)
+    return _series(report, "receives", TOTAL_LABEL, labels)
 
 
-def rpm_series(report: DataFrame) -> DataFrame:
+def rpm_series(report: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """RPM per segment and day: one column per advertiser, plus ``Blended``."""
-    return _series(report, "rpm", BLENDED_LABEL)
+    return _series(report, "rpm", BLENDED_LABEL, labels)
 
 
 def _table(report: DataFrame, cell, total_label: str, dates=None) -> DataFrame:

@@ -170,10 +170,10 @@ def segment_report_job(daily_rpc: DataFrame, segments: DataFrame, root: str,
     """
     spark = daily_rpc.sparkSession
     report = _write_segment_dataset(advertiser_rpm(daily_rpc, segments, as_of), f"{root}/advertiser_rpm")
-    dates = report_dates(as_of)
+    dates, labels = report_dates(as_of), charts.series_labels(daily_rpc, segments, as_of)
     written = _write_outputs({
-        "receives_series": lambda: charts.receives_series(report),
-        "rpm_series": lambda: charts.rpm_series(report),
+        "receives_series": lambda: charts.receives_series(report, labels),
+        "rpm_series": lambda: charts.rpm_series(report, labels),
         "receives_table": lambda: charts.receives_table(report, dates),
         "rpm_table": lambda: charts.rpm_table(report, dates),
         "rpm_scale": lambda: charts.rpm_scale(report),

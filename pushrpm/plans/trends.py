@@ -309,3 +309,31 @@ def rpc_jumps(daily_rpc: DataFrame, threshold: float = 0.5) -> DataFrame:
     return out.select(F.col("k_country").alias("country"), F.col("k_platform").alias("platform"),
                       "advertiser", "date", "prev_date", "prev_rpc", "rpc",
                       (diff.cast("double") / F.col("prev_rpc").cast("double")).alias("change"))
+
+
+def rpm_change_drivers(daily_rpc: DataFrame, segments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each advertiser's part in its segment's change of blended RPM from one week to the next.
+
+    ``mix_effect`` is what its share of the receives brought, ``rate_effect``
+    what its own RPM did. A segment's effects add up to its whole change.
+    Segments without receives in either week are left out.
+    """
+    lo, hi = window_bounds(as_of, 14)
+    now = F.col("date") >= F.lit(days_before(as_of, 7))
+    weeks = {"now": now, "before": ~now}
+    own = (segment_rows(daily_rpc, segments, lo, hi)
+           .groupBy("country", "platform", advertiser_key("advertiser").alias("advertiser"))
+           .agg(*(F.coalesce(F.sum(F.when(week, F.col(what))), F.lit(0)).alias(f"{what}_{name}")
+                  for name, week in weeks.items() for what in ("receives", "revenue"))))
+    whole = (own.groupBy("country", "platform")
+             .agg(*(F.sum(c).alias(f"all_{c}") for c in ("receives_now", "receives_before", "revenue_before")))
+             .where("all_receives_now > 0 AND all_receives_before > 0"))
+    shift = share("receives_now", "all_receives_now") - share("receives_before", "all_receives_before")
+    usual = (F.when(F.col("receives_before") > 0, per_mille("revenue_before", "receives_before"))
+             .otherwise(per_mille("revenue_now", "receives_now")))
+    gained = per_mille("revenue_now", "all_receives_now") - per_mille("revenue_before", "all_receives_before")
+    effects = {"mix_effect": shift * (usual - per_mille("all_revenue_before", "all_receives_before")),
+               "rate_effect": gained - shift * usual}
+    return own.join(whole, ["country", "platform"]).select(
+        "country", "platform", "advertiser",
+        *((F.round(effect * 10_000.0) / 10_000.0).alias(name) for name, effect in effects.items()))

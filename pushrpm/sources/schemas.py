@@ -1,4 +1,4 @@
-"""Declared schemas of the three input tables.
+"""Declared schemas of the input tables.
 
 Every column is nullable: the feeds are not cleaned before they arrive.
 Revenue and click rates are decimals so that sums are exact and do not depend
@@ -34,8 +34,14 @@ SEGMENTS = T.StructType([
     T.StructField("platform", T.StringType()),
 ])
 
+# The same feeds with the moment at which each row was loaded.
+RATE_DELIVERIES = T.StructType([T.StructField("loaded_at", T.TimestampNTZType()), *DAILY_RPC.fields])
+ACTIVITY_DELIVERIES = T.StructType([T.StructField("loaded_at", T.TimestampNTZType()), *USER_METRICS.fields])
+
 TABLE_SCHEMAS = {
     "daily_rpc": DAILY_RPC,
     "user_metrics": USER_METRICS,
     "segments": SEGMENTS,
+    "rate_deliveries": RATE_DELIVERIES,
+    "activity_deliveries": ACTIVITY_DELIVERIES,
 }

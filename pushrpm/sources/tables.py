@@ -52,7 +52,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
                validate: bool = True) -> DataFrame:
-    """Read one of ``daily_rpc``, ``user_metrics`` or ``segments`` from a folder."""
+    """Read one of the declared tables from a folder."""
     return read_parquet(spark, table_path(base_dir, name), TABLE_SCHEMAS[name], validate)
 
 
@@ -66,3 +66,11 @@ def user_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "segments")
+
+
+def rate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "rate_deliveries")
+
+
+def activity_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "activity_deliveries")

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("daily_rpc", "user_metrics", "segments")
+TABLES = ("daily_rpc", "user_metrics", "segments", "rate_deliveries", "activity_deliveries")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -43,8 +43,8 @@ def test_series_unpivot_back_to_the_report(spark, report):
     got = Counter((r.country, r.platform, r.date, r.variable, int(r.value)) for r in long.itertuples())
     want = Counter()
     for r in report.collect():
-        label = "Total" if r.is_total else (r.advertiser if r.advertiser is not None else "(no advertiser)")
-        if not r.is_total and label in ("country", "platform", "date", "Total"):
+        label = "Total" if r.is_total else (r.advertiser if r.advertiser is not None else "(none)")
+        if not r.is_total and label.lower() in ("country", "platform", "date", "total", "blended"):
             label += " (advertiser)"
         want[(r.country, r.platform, r.date, label, r.receives)] += 1
     assert got == want
