@@ -96,7 +96,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, t
     picked = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(10 ** 6)) < share * 10 ** 6)
     # The sample's size is bounded by max_rows, so each task can hold it.
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    sample = materialize(with_features(texts, "quality"), "labelled-features").coalesce(8)
+    # Fitting runs hundreds of short jobs over these few numbers, so they are kept in two partitions.
+    sample = materialize(with_features(texts, "quality"), "labelled-features").coalesce(2)
     counts = sample.agg(F.count("*").alias("rows"), F.sum("quality").alias("good")).first()
     if not counts["rows"] or counts["good"] in (0, counts["rows"]):
         good = (counts["good"] or 0) + 0.5
