@@ -17,7 +17,7 @@ from pushrpm.config import DEFAULT_AS_OF
 from pushrpm.plans import approx, charts, cohort_report, coverage, deliveries, jobs, models, quality, trends
 from pushrpm.plans import segment_report
 from pushrpm.operators.keys import segment_list as _segment_list
-from pushrpm.session import output_root, scratch_path
+from pushrpm.session import output_root
 from pushrpm.sources import tables
 from pushrpm.sources.files import read_parquet_by_dates
 from pushrpm.sources.schemas import DAILY_RPC, USER_METRICS
@@ -382,48 +382,50 @@ def rate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rate_upsert(_rates(spark, data_dir))
 
 
+def _state_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job on one table folder keeps its state, so that its next run continues there."""
+    return f"{output_root(spark)}/{name}/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
 def incremental_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of one table folder; it stays in the output folder, so the next run continues it."""
-    source = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
-    return jobs.incremental_history_refresh(_rates(spark, data_dir),
-                                            f"{output_root(spark)}/rpm-history/{source}")
+    return jobs.incremental_history_refresh(_rates(spark, data_dir), _state_folder(spark, data_dir, "rpm-history"))
 
 
 # Streaming -------------------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
-    folder, glob = streams.stream_folder_and_glob(spark, data_dir, table)
-    return read_feed_stream(spark, folder, schema, glob)
+    return read_feed_stream(spark, streams.feed_path(data_dir, table), schema)
 
 
-def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = scratch_path(spark, name)
+def _run_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    root = _state_folder(spark, data_dir, f"streams/{name}")
     return f"{root}/sink", f"{root}/checkpoint"
 
 
 def streaming_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.run_activity_totals(_stream(spark, data_dir, "user_metrics", USER_METRICS),
-                                       *_run_dirs(spark, "activity-totals"))
+                                       *_run_dirs(spark, data_dir, "activity-totals"))
 
 
 def streaming_cohort_rpm(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.run_cohort_rpm(_stream(spark, data_dir, "user_metrics", USER_METRICS),
-                                  _rates(spark, data_dir), *_run_dirs(spark, "cohort-rpm"))
+                                  _rates(spark, data_dir), *_run_dirs(spark, data_dir, "cohort-rpm"))
 
 
 def streaming_blended_rpm(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.run_blended_rpm(_stream(spark, data_dir, "daily_rpc", DAILY_RPC),
-                                   _segments(spark, data_dir), *_run_dirs(spark, "blended-rpm"))
+                                   _segments(spark, data_dir), *_run_dirs(spark, data_dir, "blended-rpm"))
 
 
 def streaming_unpriced_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.run_unpriced_counts(_stream(spark, data_dir, "user_metrics", USER_METRICS),
-                                       _rates(spark, data_dir), *_run_dirs(spark, "unpriced"))
+                                       _rates(spark, data_dir), *_run_dirs(spark, data_dir, "unpriced"))
 
 
 def streaming_activity_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.run_activity_dedup(_stream(spark, data_dir, "user_metrics", USER_METRICS),
-                                      *_run_dirs(spark, "activity-dedup"))
+                                      *_run_dirs(spark, data_dir, "activity-dedup"))
 
 
 # Feeds with load times -------------------------------------------------------

@@ -146,15 +146,17 @@ def lapsed_advertisers(daily_rpc: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     as_of = as_date(as_of)
     prior = in_window("date", days_before(as_of, 14), days_before(as_of, 8))
     recent = in_window("date", days_before(as_of, 7), days_before(as_of, 1))
-    rows = daily_rpc.where((F.col("date") < F.lit(as_of)) & F.col("advertiser").isNotNull())
-    per = rows.groupBy(advertiser_key("advertiser").alias("adv_key")).agg(
-        display_name("advertiser").alias("advertiser"),
-        F.sum(F.when(prior, F.col("receives"))).alias("prior_receives"),
+    keyed = (daily_rpc.where(F.col("advertiser").isNotNull())
+             .withColumn("adv_key", advertiser_key("advertiser")))
+    # A lapsed advertiser's last day with receives lies in the week before last.
+    per = keyed.where(in_window("date", days_before(as_of, 14), days_before(as_of, 1))).groupBy("adv_key").agg(
+        F.sum(F.when(prior, F.col("receives"))).cast("long").alias("prior_receives"),
         F.count(F.when(recent & (F.col("receives") > 0), F.lit(1))).alias("recent_positive"),
         F.max(F.when(F.col("receives") > 0, F.col("date"))).alias("last_date"))
-    return (per.where((F.col("prior_receives") > 0) & (F.col("recent_positive") == 0))
-               .select("advertiser", F.col("prior_receives").cast("long").alias("prior_receives"),
-                       "last_date"))
+    lapsed = per.where((F.col("prior_receives") > 0) & (F.col("recent_positive") == 0))
+    names = (keyed.select("adv_key", "advertiser").join(lapsed, "adv_key", "left_semi")
+             .groupBy("adv_key").agg(display_name("advertiser").alias("advertiser")))
+    return lapsed.join(names, "adv_key").select("advertiser", "prior_receives", "last_date")
 
 
 def advertiser_active_streaks(daily_rpc: DataFrame) -> DataFrame:
@@ -270,10 +272,14 @@ def advertiser_rank_by_rpm(daily_rpc: DataFrame, segments: DataFrame, as_of=DEFA
 def revenue_rollup(daily_rpc: DataFrame, as_of=DEFAULT_AS_OF, days: int = SEGMENT_WINDOW_DAYS) -> DataFrame:
     """Receives, revenue and RPM at every level of country, platform and advertiser."""
     lo, hi = window_bounds(as_of, days)
-    rows = segment_rows(daily_rpc, None, lo, hi).withColumn("adv_key", advertiser_key("advertiser"))
-    cube = rows.cube("country", "platform", "adv_key").agg(
-        display_name("advertiser").alias("name"),
-        F.sum("receives").alias("receives"), F.sum("revenue").alias("revenue"),
+    rows = segment_rows(daily_rpc, None, lo, hi)
+    # The cube copies its input once per level, so it gets sums instead of raw rows.
+    spelled = rows.groupBy("country", "platform", advertiser_key("advertiser").alias("adv_key"),
+                           F.rtrim("advertiser").alias("name")).agg(
+        F.sum("receives").alias("receives"), F.sum("revenue").alias("revenue"))
+    cube = spelled.cube("country", "platform", "adv_key").agg(
+        F.min("name").alias("name"),
+        F.sum("receives").alias("receives"), F.sum("revenue").cast("decimal(29,4)").alias("revenue"),
         F.grouping("country").alias("g_c"), F.grouping("platform").alias("g_p"),
         F.grouping("adv_key").alias("g_a"))
     return cube.select(

@@ -37,8 +37,11 @@ def date_ranges(lo, hi, n: int) -> list[tuple[_dt.date, _dt.date]]:
 
 
 def date_predicates(column: str, lo, hi, n: int) -> list[str]:
-    """One SQL predicate per date range, for ``DataFrameReader.jdbc(predicates=...)``."""
-    return [f"{column} >= DATE '{a.isoformat()}' AND {column} <= DATE '{b.isoformat()}'"
+    """One SQL predicate per date range, for ``DataFrameReader.jdbc(predicates=...)``.
+
+    Dates are plain strings, as SQL Server has no ``DATE`` literals.
+    """
+    return [f"{column} >= '{a.isoformat()}' AND {column} <= '{b.isoformat()}'"
             for a, b in date_ranges(lo, hi, n)]
 
 
