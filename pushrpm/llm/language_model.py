@@ -1,17 +1,18 @@
 """A hierarchical Pitman-Yor language model that is trained and applied by Spark.
 
-Every word is a dish, every token a customer. The tokens that follow a word
-with a given last letter sit in that letter's restaurant, which captures
-endings, punctuation and the language. Each table there sends one customer to
-the parent restaurant, which all contexts share and which knows how likely a
-word is anywhere.
-
-How many tables serve a word is not known and is sampled by Gibbs: the tables of
-a word in each context are redrawn given the parent's current probability,
-then the parent's given them. A word's seating depends on other words only
-through the number of tables in each restaurant. So tasks sample their own
-words, and between passes only these totals, one number per context, are summed.
-The probabilities of all samples are averaged.
+Every word is a dish, every token a customer. The tokens that follow a word sit
+in that word's restaurant. Each table there sends one customer to a restaurant
+shared by all previous words with the same last letter, which captures endings,
+punctuation and the language. Its tables in turn send customers to the root,
+which knows how likely a word is anywhere.
+
+How many tables serve a word is not known and is sampled by Gibbs. Pairs of words
+are rows of their own and are seated row by row, first at one table each and then
+given the probabilities above them; only their numbers of tables go up. In the
+shared restaurants a word's seating depends on other words only through the
+number of tables in each. So tasks sample their own words, and between passes
+only these totals, one number per letter, are summed. The probabilities of all
+samples are averaged.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushrpm.llm.storage import materialize
-from pushrpm.llm.word_hashes import hash_words, slices
+from pushrpm.llm.word_hashes import hash_words, mixed, slices
 
 CONTEXTS = 256
 END = 1
@@ -37,9 +39,10 @@ DOC_BLOCK = 1024
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Word hash, doc_id and context of every token, about a million tokens at a time.
+    """Word hash, doc_id and previous word of every token, about a million tokens at a time.
 
-    Each text ends with a token of its own. The first token's context is 0.
+    Each text ends with a token of its own. A previous word is named by its hash
+    with its last letter in the lowest byte; the first token's is 0.
     """
     parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for batch in batches:
@@ -48,11 +51,10 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         for first, part in slices(texts):
             words, owner, last = hash_words(part)
             ends = np.searchsorted(owner, np.arange(len(part)), "right")
-            before = np.concatenate([np.zeros(1, np.uint8), last])
-            before[np.searchsorted(owner, np.arange(len(part)))] = 0
+            before = np.concatenate([np.zeros(1, np.uint64), words & ~np.uint64(CONTEXTS - 1) | last])
             # An end token follows the text's last word; an empty text has only that token.
-            sizes = np.bincount(owner, minlength=len(part))
-            after = np.where(sizes > 0, np.concatenate([np.zeros(1, np.uint8), last])[ends], 0)
+            after = np.where(np.bincount(owner, minlength=len(part)) > 0, before[ends], np.uint64(0))
+            before[np.searchsorted(owner, np.arange(len(part)))] = 0
             parts.append((np.insert(words, ends, END), ids[first + np.insert(owner, ends, np.arange(len(part)))],
                           np.insert(before[:len(words)], ends, after)))
             if sum(len(p[0]) for p in parts) >= GROUP_TOKENS:
@@ -66,22 +68,39 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id IS NOT NULL")
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` (a hash), ``total`` and ``seen``, its counts by context, over whole texts."""
+def _by_pair(words: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal pairs together, and where each pair begins in it."""
+    order = np.argsort(mixed(words + mixed(previous)), kind="stable")
+    words, previous = words[order], previous[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (previous[1:] != previous[:-1])
+    return order, np.flatnonzero(new)
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``word`` (a hash), ``previous`` and ``n``, how often the word follows it, over whole texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, _, contexts in _tokens(batches):
-            order = np.lexsort((contexts, words))
-            words, contexts = words[order], contexts[order]
-            starts = np.flatnonzero(np.diff(words, prepend=~words[:1]).astype(bool)
-                                    | (np.diff(contexts.astype(np.int16), prepend=-1) != 0))
+        for words, _, previous in _tokens(batches):
+            order, starts = _by_pair(words, previous)
+            firsts = order[starts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words[starts].view(np.int64)), pa.array(contexts[starts].astype(np.int32)),
-                 pa.array(np.diff(starts, append=len(words)))], ["word", "context", "n"])
+                [pa.array(words[firsts].view(np.int64)), pa.array(previous[firsts].view(np.int64)),
+                 pa.array(np.diff(starts, append=len(words)))], ["word", "previous", "n"])
+
+    counted = _texts(docs).mapInArrow(count, "word long, previous long, n long")
+    return materialize(counted.groupBy("word", "previous").agg(F.sum("n").alias("n")), "word-pairs")
+
+
+def _context() -> Column:
+    return F.col("previous").bitwiseAND(F.lit(CONTEXTS - 1)).cast("int")
+
 
-    counted = _texts(docs).mapInArrow(count, "word long, context int, n long")
-    by_context = counted.groupBy("word", "context").agg(F.sum("n").alias("n"))
+def _sent_up(pairs: DataFrame) -> DataFrame:
+    """``word``, ``total`` (its tokens) and ``seen``, the customers that its pairs send to each letter."""
+    by_context = pairs.groupBy("word", _context().alias("context")).agg(
+        F.sum("n").alias("total"), F.sum("sent").alias("n"))
     return materialize(by_context.groupBy("word").agg(
-        F.sum("n").alias("total"), F.array_sort(F.collect_list(F.struct("context", "n"))).alias("seen")), "word-counts")
+        F.sum("total").alias("total"), F.array_sort(F.collect_list(F.struct("context", "n"))).alias("seen")), "word-counts")
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -110,7 +129,11 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.rando
 
 @dataclass(frozen=True)
 class Restaurants:
-    """Totals over all words: of tokens, of words, and of customers and tables by context."""
+    """Totals over all words: of tokens, of words, and of customers and tables by context.
+
+    ``pairs`` has the probability of each word after each previous word it was
+    seen with, ``openings`` that of a new table after each previous word.
+    """
 
     tokens: int
     words: int
@@ -118,9 +141,11 @@ class Restaurants:
     customers: np.ndarray
     tables: np.ndarray
     root_tables: float
+    pairs: DataFrame | None = None
+    openings: DataFrame | None = None
 
     def new_table(self) -> np.ndarray:
-        """By context, the probability that a token's word comes from the parent."""
+        """By context, the probability that a customer's word comes from the root."""
         return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers)
 
     def new_word(self) -> float:
@@ -154,13 +179,80 @@ def _sweep(batch: pa.RecordBatch, rooms: Restaurants, sweeps: int, burn_in: int)
     return {"parent": parent, "own": own, "tables": by_context, "root": np.array([root])}
 
 
+def _discount(once: int, twice: int) -> float:
+    return min((once + 0.5) / (once + 2 * twice + 1), 0.95)
+
+
 def train(docs: DataFrame, passes: int = 2, sweeps: int = 8, burn_in: int = 3) -> tuple[DataFrame, Restaurants]:
     """The model: a row per word (``word``, ``total``, ``parent``, ``contexts``, ``own``) and the totals.
 
-    ``parent`` is the word's probability in the shared restaurant, ``own`` what
-    each of ``contexts`` adds. An empty collection gives a model without words.
+    ``parent`` is the word's probability in the root, ``own`` what each of
+    ``contexts`` adds; the totals hold the tables of word pairs. An empty
+    collection gives a model without words.
+    """
+    pairs = count_pairs(docs)
+    counts = pairs.agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
+    discount = _discount(counts["once"], counts["twice"])
+    pairs = pairs.withColumns({"sent": F.lit(1).cast("long"), "tables": F.lit(1.0)})
+    model, rooms = _train_shared(_sent_up(pairs), passes, sweeps, burn_in)
+    pairs = _seat_pairs(pairs, _after_letters(model, rooms), discount, sweeps - burn_in)
+    model, rooms = _train_shared(_sent_up(pairs), passes, sweeps, burn_in)
+    openings = materialize(_openings(pairs, discount), "openings")
+    likely = F.col("likely") * F.col("opening") + (F.col("n") - discount * F.col("tables")) / F.col("customers")
+    rated = (pairs.withColumn("context", _context()).join(_after_letters(model, rooms), ["word", "context"])
+             .join(openings, "previous").select("word", "previous", "total", likely.cast("float").alias("likely")))
+    return model, replace(rooms, pairs=materialize(rated, "rated-pairs"), openings=openings)
+
+
+def _openings(pairs: DataFrame, discount: float) -> DataFrame:
+    """Of each previous word's restaurant the ``customers``, with the strength, and the chance of a new table."""
+    customers = F.sum("n") + STRENGTH
+    return pairs.groupBy("previous").agg(
+        customers.alias("customers"), ((STRENGTH + discount * F.sum("tables")) / customers).alias("opening"))
+
+
+def _after_letters(model: DataFrame, rooms: Restaurants) -> DataFrame:
+    """How ``likely`` each word is after each last letter (``context``) it was seen with, and its ``total``."""
+    new_table = rooms.new_table()
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contexts, sizes = _from_binary(batch["contexts"], np.uint8)
+            own, _ = _from_binary(batch["own"], np.float64)
+            row = np.repeat(np.arange(len(batch)), sizes)
+            likely = own + new_table[contexts] * batch["parent"].to_numpy()[row]
+            yield pa.RecordBatch.from_arrays(
+                [batch["word"].take(pa.array(row)), pa.array(contexts.astype(np.int32)),
+                 batch["total"].take(pa.array(row)), pa.array(likely)], ["word", "context", "total", "likely"])
+
+    return model.mapInArrow(spread, "word long, context int, total long, likely double")
+
+
+def _seat_pairs(pairs: DataFrame, likely: DataFrame, discount: float, draws: int) -> DataFrame:
+    """The pairs with their mean number of ``tables`` and, as ``sent``, that of the last draw.
+
+    A pair seen once has one table whatever the rest of the model says.
     """
-    words = count_words(docs)
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            n, pull = batch["n"].to_numpy(), batch["pull"].to_numpy()
+            rng = np.random.default_rng(int(batch["word"].to_numpy()[:1].view(np.uint64)[0]))
+            drawn = [seat(n, pull, discount, rng) for _ in range(draws)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["word"], batch["previous"], batch["n"], pa.array(drawn[-1].astype(np.int64)),
+                 pa.array(np.mean(drawn, axis=0))], ["word", "previous", "n", "sent", "tables"])
+
+    repeated = (pairs.filter("n > 1").withColumn("context", _context()).join(likely, ["word", "context"])
+                .join(_openings(pairs, discount), "previous")
+                .select("word", "previous", "n", (F.col("opening") * F.col("customers") * F.col("likely")).alias("pull")))
+    drawn = repeated.mapInArrow(draw, "word long, previous long, n long, sent long, tables double")
+    return pairs.filter("n = 1").unionByName(materialize(drawn, "seated-pairs"))
+
+
+def _train_shared(words: DataFrame, passes: int, sweeps: int, burn_in: int) -> tuple[DataFrame, Restaurants]:
+    """Sample the restaurants of the last letters and the root, given the customers sent to them."""
     entries = words.select(F.explode("seen").alias("x")).select("x.*")
     by_context = entries.groupBy("context").agg(
         F.sum("n").alias("n"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once"),
@@ -169,9 +261,8 @@ def train(docs: DataFrame, passes: int = 2, sweeps: int = 8, burn_in: int = 3) -
     for row in by_context:
         customers[row["context"]], tables[row["context"]] = row["n"], row["words"]
     once, twice = (sum(row[k] for row in by_context) for k in ("once", "twice"))
-    n_words = words.count()
-    rooms = Restaurants(int(customers.sum()), n_words, min((once + 0.5) / (once + 2 * twice + 1), 0.95),
-                        customers, tables, float(n_words))
+    n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(0))).first()
+    rooms = Restaurants(n_tokens, n_words, _discount(once, twice), customers, tables, float(n_words))
 
     def totals(batches: Iterator[pa.RecordBatch], rooms: Restaurants) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(CONTEXTS + 1)
@@ -218,43 +309,43 @@ def _from_binary(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """For each word lists of the documents (as differences) and contexts in which it stands."""
+    """For each word and previous word lists of the documents (as differences) in which they stand."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, ids, contexts in _tokens(batches):
-            order = np.argsort(words, kind="stable")
-            words, ids, contexts = words[order], ids[order], contexts[order]
-            firsts = np.flatnonzero(np.diff(words, prepend=~words[:1]))
-            # A common word's list is cut, so that no row grows with the corpus.
+        for words, ids, previous in _tokens(batches):
+            order, firsts = _by_pair(words, previous)
+            words, ids, previous = words[order], ids[order], previous[order]
+            # A common pair's list is cut, so that no row grows with the corpus.
             place = np.arange(len(words)) - np.repeat(firsts, np.diff(firsts, append=len(words)))
             cuts = np.flatnonzero(place % LIST_TOKENS == 0)
             steps = np.diff(ids, prepend=0)
             steps[cuts] = ids[cuts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words[cuts].view(np.int64)), _as_binary(steps, cuts), _as_binary(contexts, cuts)],
-                ["word", "docs", "places"])
+                [pa.array(words[cuts].view(np.int64)), pa.array(previous[cuts].view(np.int64)),
+                 _as_binary(steps, cuts)], ["word", "previous", "docs"])
 
-    return _texts(docs).mapInArrow(index, "word long, docs binary, places binary")
+    return _texts(docs).mapInArrow(index, "word long, previous long, docs binary")
 
 
-def _score_lists(batch: pa.RecordBatch, rooms: Restaurants) -> tuple[np.ndarray, ...]:
+def _score_lists(batch: pa.RecordBatch, tokens: int, words: int) -> tuple[np.ndarray, ...]:
     """By token: doc_id, whether the word is known, its smoothed and its model log10 probability."""
-    context, sizes = _from_binary(batch["places"], np.uint8)
-    row = np.repeat(np.arange(len(batch)), sizes)
-    steps, _ = _from_binary(batch["docs"], np.int64)
+    steps, sizes = _from_binary(batch["docs"], np.int64)
     summed = np.concatenate([np.zeros(1, np.int64), np.cumsum(steps)])
     ids = summed[1:] - np.repeat(summed[np.cumsum(sizes) - sizes], sizes)
-    total = batch["total"].fill_null(0).to_numpy()
-    parent = batch["parent"].fill_null(rooms.new_word()).to_numpy()
-    known, widths = _from_binary(batch["contexts"], np.uint8)
-    own, _ = _from_binary(batch["own"], np.float64)
-    # Rows are in order and so are the contexts of a row, so the keys are sorted.
-    keys = np.repeat(np.arange(len(batch)), widths) * CONTEXTS + known
-    wanted = row * CONTEXTS + context
-    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    extra = np.where(keys[at] == wanted, own[at], 0.0) if len(keys) else np.zeros(len(row))
-    base = np.log10((total + SMOOTHING) / (rooms.tokens + SMOOTHING * (rooms.words + 1)))
-    score = np.log10(extra + rooms.new_table()[context] * parent[row])
-    return ids, total[row] > 0, base[row], score
+    total = batch["total"].to_numpy()
+    base = np.log10((total + SMOOTHING) / (tokens + SMOOTHING * (words + 1)))
+    score = np.log10(batch["likely"].to_numpy().astype(float))
+    return ids, *(np.repeat(x, sizes) for x in (total > 0, base, score))
+
+
+def _unseen_pairs(lists: DataFrame, model: DataFrame, rooms: Restaurants) -> DataFrame:
+    """Lists of pairs that training has not seen, with the probability that the shared restaurants give."""
+    after_letters = _after_letters(model, rooms).drop("total")
+    from_root = (F.get(F.lit(rooms.new_table().tolist()), F.col("context"))
+                 * F.coalesce("parent", F.lit(rooms.new_word())))
+    return (lists.withColumn("context", _context()).join(model.select("word", "total", "parent"), "word", "left")
+            .join(after_letters, ["word", "context"], "left").join(rooms.openings, "previous", "left")
+            .select("word", "previous", "docs", F.coalesce("total", F.lit(0)).alias("total"),
+                    (F.coalesce("opening", F.lit(1.0)) * F.coalesce("likely", from_root)).alias("likely")))
 
 
 def _add_up(ids: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -276,12 +367,23 @@ def score(docs: DataFrame, model: DataFrame, rooms: Restaurants) -> DataFrame:
     in one row.
     """
     names = ["n_tokens", "n_known", "base_score", "score"]
+    tokens, n_words = rooms.tokens, rooms.words
+    unseen = ["word", "previous", "docs"]
+
+    columns = pa.schema([("block", pa.int64()), *((x, pa.binary()) for x in ["places", *names]),
+                         ("word", pa.int64()), ("previous", pa.int64()), ("docs", pa.binary())])
+    layout = ("block long, places binary, " + ", ".join(f"{x} binary" for x in names)
+              + ", word long, previous long, docs binary")
 
     def add_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
+            seen = batch["likely"].is_valid()
+            if seen.false_count:
+                yield completed(batch.filter(pc.invert(seen)).select(unseen))
+                batch = batch.filter(seen)
             if len(batch):
-                ids, *found = _score_lists(batch, rooms)
+                ids, *found = _score_lists(batch, tokens, n_words)
                 held.append(_add_up(ids, np.ones(len(ids)), *found))
             if sum(len(x[0]) for x in held) > 2 * GROUP_TOKENS:
                 held = [_add_up(*map(np.concatenate, zip(*held, strict=True)))]
@@ -295,10 +397,16 @@ def score(docs: DataFrame, model: DataFrame, rooms: Restaurants) -> DataFrame:
         cuts = np.flatnonzero(np.diff(blocks, prepend=~blocks[:1]))
         places = (sums[0] - blocks * DOC_BLOCK).astype(np.uint16)
         kinds = (np.uint32, np.uint32, np.float64, np.float64)
-        return pa.RecordBatch.from_arrays(
+        return completed(pa.RecordBatch.from_arrays(
             [pa.array(blocks[cuts]), _as_binary(places, cuts),
              *(_as_binary(x.astype(kind), cuts) for x, kind in zip(sums[1:], kinds, strict=True))],
-            ["block", "places", *names])
+            ["block", "places", *names]))
+
+    def completed(rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Sums and lists still to be scored travel in one table, each with nulls for the other's columns."""
+        return pa.RecordBatch.from_arrays(
+            [rows[f.name] if f.name in rows.schema.names else pa.nulls(len(rows), f.type) for f in columns],
+            schema=columns)
 
     def unpack(block: pa.Table) -> pa.Table:
         columns = [np.concatenate([_from_binary(chunk, kind)[0] for chunk in block[name].chunks])
@@ -309,9 +417,10 @@ def score(docs: DataFrame, model: DataFrame, rooms: Restaurants) -> DataFrame:
                          "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64),
                          "base_score": base, "score": model_score})
 
-    lists = _occurrences(docs).join(model, "word", "left").select(
-        "docs", "places", "total", "parent", "contexts", "own")
-    return (lists.mapInArrow(add_lists, "block long, places binary, " + ", ".join(f"{x} binary" for x in names))
+    found = materialize(_occurrences(docs).join(rooms.pairs, ["word", "previous"], "left")
+                        .mapInArrow(add_lists, layout), "document-sums")
+    rest = _unseen_pairs(found.filter("block IS NULL").select(*unseen), model, rooms).mapInArrow(add_lists, layout)
+    return (found.filter("block IS NOT NULL").unionByName(rest).select("block", "places", *names)
             .groupBy("block").applyInArrow(
                 unpack, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
 

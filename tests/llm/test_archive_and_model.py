@@ -65,6 +65,17 @@ def test_probabilities_sum_to_one(spark):
     assert np.allclose(sums, 1, atol=0.05)
 
 
+def test_the_previous_word_counts(spark):
+    """All words end in the same letter, so only the word before tells which one follows."""
+    pairs = ["alpha beta", "gamma delta", "omega sigma"]
+    model, totals = language_model.train(documents(spark, [
+        " ".join(pairs[(i * k + i // 7) % 3] for k in range(1, 20)) for i in range(60)]))
+    asked = documents(spark, ["alpha beta gamma delta omega sigma", "alpha delta gamma sigma omega beta"])
+    kept, swapped = sorted(language_model.score(asked, model, totals).collect())
+    assert math.isclose(kept.base_score, swapped.base_score)
+    assert kept.score > swapped.score + 3
+
+
 def test_an_empty_collection(spark):
     none = documents(spark, ["x"]).limit(0)
     model, totals = language_model.train(none)
