@@ -25,12 +25,12 @@ MIN_REVISIT_BYTES = 100
 
 
 def first_copies(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """``page_id`` and ``refers_to`` of each page whose content an earlier page id already has."""
+    """``page_id``, ``digest`` and ``refers_to`` of each content of a page that an earlier page id already has."""
     sized = (pages.select("page_id", F.coalesce("html", F.lit("")).alias("html"))
              .filter(F.octet_length("html") >= min_bytes).select("page_id", F.sha2("html", 256).alias("digest")))
     firsts = (sized.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
               .filter("copies > 1").drop("copies"))
-    return sized.join(firsts, "digest").filter("page_id > refers_to").select("page_id", "refers_to")
+    return sized.join(firsts, "digest").filter("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archive(pages: DataFrame, path: str, crawled_at: str = "2025-01-01T00:00:00Z",
@@ -41,6 +41,7 @@ def write_archive(pages: DataFrame, path: str, crawled_at: str = "2025-01-01T00:
     names that page instead of repeating the content. Shorter contents than
     ``min_revisit_bytes`` are always written out. A null page has empty
     content; line breaks in a URL are dropped, as they would end the header.
+    Rows may repeat a page id, with the same content or another.
     """
     revisits = materialize(first_copies(pages, min_revisit_bytes), "revisits")
     html = F.coalesce("html", F.lit(""))
@@ -58,11 +59,12 @@ def write_archive(pages: DataFrame, path: str, crawled_at: str = "2025-01-01T00:
         F.lit(MAGIC), line("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", record_id(F.col("page_id"))), line("WARC-Date", F.lit(crawled_at)),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", "")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2(html, 256))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         line("WARC-Refers-To", record_id(F.col("refers_to"))),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit(LINE), block)
-    (pages.select("page_id", "url", "html").join(revisits, "page_id", "left").select(record.alias("value"))
+    (pages.select("page_id", "url", "html", F.sha2(html, 256).alias("digest"))
+     .join(revisits, ["page_id", "digest"], "left").select(record.alias("value"))
      .write.option("lineSep", END).option("compression", compression).text(path))
 
 
@@ -152,7 +154,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload``
     (null for a revisit), and the length and SHA-256 of the full payload. The
     digest is computed from the bytes read; a revisit takes both from the
-    record that it refers to.
+    record that it refers to and whose digest it states.
     """
     def field(name: str, pattern: str = r"([^\r]*)") -> Column:
         found = F.regexp_extract(F.concat(F.lit(LINE), F.col("header")), rf"\r\n{name}: {pattern}", 1)
@@ -163,10 +165,12 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
         field("WARC-Record-ID", "<urn:page:(-?[0-9]+)>").cast("long").alias("page_id"),
         field("WARC-Target-URI").alias("url"), field("WARC-Type").alias("record_type"),
         field("WARC-Refers-To", "<urn:page:(-?[0-9]+)>").cast("long").alias("refers_to"),
+        field("WARC-Payload-Digest", "sha256:([0-9a-f]+)").alias("stated"),
         F.substring(F.col("block"), http_bytes + 1, F.octet_length("block")).alias("payload"))
-    full = records.filter("record_type = 'response'").withColumns({
+    full = records.filter("record_type = 'response'").drop("stated").withColumns({
         "payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)})
-    sources = full.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    sources = (full.select(F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("stated"), "payload_bytes",
+                           "payload_digest").dropDuplicates(["refers_to", "stated"]))
     revisits = (records.filter("record_type = 'revisit'").withColumn("payload", F.lit(None).cast("binary"))
-                .join(sources, "refers_to", "left"))
+                .join(sources, ["refers_to", "stated"], "left").drop("stated"))
     return full.unionByName(revisits)

@@ -33,6 +33,19 @@ def test_archive_round_trip(spark):
         assert revisit or bytes(row.payload) == payload
 
 
+def test_an_archive_keeps_every_row_of_a_repeated_page(spark):
+    a, b, c = (prose(k, 60) for k in range(3))
+    rows = [(1, a), (1, a), (1, b), (2, a), (2, a), (2, c), (3, b), (3, c)]
+    path = scratch_path(spark, "archive-test")
+    warc.write_archive(spark.createDataFrame([(i, "http://x/", h) for i, h in rows],
+                                             "page_id long, url string, html string"), path)
+    found = warc.read_pages(spark, path).collect()
+    assert Counter((r.page_id, r.payload_digest) for r in found) == Counter(
+        (i, hashlib.sha256(h.encode()).hexdigest()) for i, h in rows)
+    assert {bytes(r.payload).decode() for r in found if r.payload is not None} == {a, b, c}
+    assert Counter(r.refers_to for r in found) == {None: 4, 1: 3, 2: 1}
+
+
 def test_base_scores_and_held_out_likelihood(spark):
     docs = documents(spark, [*ODD_TEXTS, *(prose(k % 40, 60) + " unseen" * (k == 90) for k in range(100))])
     training = docs.filter("doc_id % 5 <> 0")
