@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushrpm.llm.storage import materialize
@@ -138,7 +138,10 @@ def _single_strings(cells: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Where 400-byte strings start that also start elsewhere: ``doc_id``, ``start``, ``n`` starts in a row."""
+    """Where 400-byte strings start that also start elsewhere: ``doc_id``, ``start``, ``n`` starts in a row.
+
+    Each ``doc_id`` must name one text; equal rows are copies of it.
+    """
     cells = materialize(_cells(docs), "cells")
     left = materialize(cells.join(_more_than_one(cells, "core"), "core", "left_semi"), "repeated-cores")
     wholes = left.groupBy("core", "whole").agg(
@@ -152,12 +155,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return repeated.select("doc_id", "start", "n").unionByName(single.select("doc_id", "start", F.lit(1).alias("n")))
 
 
+def _text_key(docs: DataFrame) -> Column:
+    """What tells one text from another: ``doc_id`` where it can, else a hash of the id and the text.
+
+    Equal rows share a key, which is right, as the same bytes go from each.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1 OR doc_id IS NULL")
+    return F.col("doc_id") if unclear.isEmpty() else F.xxhash64("doc_id", "text")
+
+
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``kept_text`` (bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` of every document.
 
     Texts are taken as UTF-8 bytes, a null text as empty. What is repeated is
-    judged on the texts as given, so all copies of a passage go. ``doc_id`` must
-    be unique: it tells one text from another.
+    judged on the texts as given, so all copies of a passage go. Every row is a
+    document of its own, also if its ``doc_id`` is null or repeated.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +189,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "kept_text", "n_bytes", "n_removed", "n_spans"])
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = materialize(repeated_spans(docs).groupBy("doc_id").agg(
+    docs = docs.withColumn("key", _text_key(docs))
+    spans = repeated_spans(docs.select(F.col("key").alias("doc_id"), "text"))
+    found = materialize(spans.groupBy(F.col("doc_id").alias("key")).agg(
         F.collect_list(F.struct("start", "n")).alias("found")), "repeated-spans")
-    return docs.join(found, "doc_id", "left").mapInArrow(
+    return docs.join(found, "key", "left").select("doc_id", "text", "found").mapInArrow(
         cut, "doc_id long, kept_text binary, n_bytes long, n_removed long, n_spans long")

@@ -97,3 +97,12 @@ def test_repeated_passages_match_every_string(spark):
     found = repeated_text.cut_repeats(documents(spark, texts)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept_text).hexdigest())
             for r in found} == expected
+
+
+def test_passages_are_cut_whatever_the_ids(spark):
+    """Null and repeated ids, with equal and with different texts."""
+    passage, own = prose(20, 90), [prose(70 + k, 100 * k) for k in range(4)]
+    texts = [own[0] + passage, own[1] + passage, own[2], own[3] + passage, own[3] + passage, None]
+    docs = spark.createDataFrame(list(zip([None, 5, 5, None, None, 5], texts, strict=True)), "doc_id long, text string")
+    found = Counter((r.doc_id, bytes(r.kept_text).decode()) for r in repeated_text.cut_repeats(docs).collect())
+    assert found == Counter([(None, ""), (5, own[1]), (5, own[2]), (None, ""), (None, ""), (5, "")])
