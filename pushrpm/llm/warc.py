@@ -1,10 +1,11 @@
 """Web archives: writing pages as WARC records, and reading archives back.
 
 Files are written and read by Spark's text source. For writing, the separator
-between two lines is the one that ends a record. For reading, it is the line
-that starts one, so Spark splits large archives as it splits any text.
+between two lines is the one that ends a record. For reading, it is the start
+of the line that opens one, up to the digit that tells WARC/1.0 from WARC/1.1. So
+Spark splits large archives as it splits any text.
 
-That line may also stand inside a page. So what lies after each separator is
+That separator may also stand inside a page. So what lies after each separator is
 only a candidate for a record. Each names, by its length, the offset of its
 successor. Only candidates that a chain of successors reaches from the start of
 the file are records; the others are part of the record before them.
@@ -19,7 +20,8 @@ from pyspark.sql.window import Window
 from pushrpm.llm.storage import materialize
 from pushrpm.session import scratch_path
 
-MAGIC = "WARC/1.1\r\n"
+MAGIC = "WARC/1."
+VERSION = r"^[0-9]\r\n"
 LINE, END = "\r\n", "\r\n\r\n"
 MIN_REVISIT_BYTES = 100
 
@@ -56,7 +58,7 @@ def write_archive(pages: DataFrame, path: str, crawled_at: str = "2025-01-01T00:
         return F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
 
     record = F.concat(
-        F.lit(MAGIC), line("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
+        F.lit(MAGIC + "1" + LINE), line("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", record_id(F.col("page_id"))), line("WARC-Date", F.lit(crawled_at)),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", "")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
@@ -85,15 +87,16 @@ def _candidates(chunks: DataFrame) -> DataFrame:
     magic = len(MAGIC)
     header = F.substring_index("value", END, 1)
     sized = chunks.select("file", "split", "row", F.octet_length("value").alias("bytes"),
-                          F.octet_length(header).alias("header_bytes"), _content_length(header).alias("length"))
+                          F.octet_length(header).alias("header_bytes"), _content_length(header).alias("length"),
+                          F.col("value").rlike(VERSION).alias("opens"))
     in_file = Window.partitionBy("file").orderBy("split", "row")
     start = F.sum(F.col("bytes") + magic).over(in_file) - F.col("bytes") - 2 * magic
-    successor = F.when(F.col("start") >= 0, F.col("start") + magic + F.col("header_bytes") + len(END)
+    successor = F.when(F.col("opens") & (F.col("start") >= 0), F.col("start") + magic + F.col("header_bytes") + len(END)
                        + F.col("length") + len(END))
     linked = sized.withColumn("start", start).withColumn("successor", successor)
-    gap = F.coalesce(F.lag("successor").over(in_file) != F.col("start"), F.lit(True)).cast("int")
+    gap = (~F.col("opens") | F.coalesce(F.lag("successor").over(in_file) != F.col("start"), F.lit(True))).cast("int")
     return (linked.withColumn("gap", gap).withColumn("run", F.sum("gap").over(in_file))
-            .select("file", "row", "start", "successor", "run"))
+            .select("file", "row", "start", "successor", "run", "opens"))
 
 
 def _reached_runs(candidates: DataFrame) -> DataFrame:
@@ -105,9 +108,9 @@ def _reached_runs(candidates: DataFrame) -> DataFrame:
     about log2(n) rounds.
     """
     leaving = candidates.groupBy("file", "run").agg(F.max_by("successor", "start").alias("start"))
-    targets = candidates.select("file", "start", F.col("run").alias("to_run"))
+    targets = candidates.filter("opens").select("file", "start", F.col("run").alias("to_run"))
     jumps = materialize(leaving.join(targets, ["file", "start"]).withColumnRenamed("start", "entry"), "record-jumps")
-    reached = candidates.filter("start = 0").select("file", "run", F.col("start").alias("entry"))
+    reached = candidates.filter("start = 0 AND opens").select("file", "run", F.col("start").alias("entry"))
     while not jumps.isEmpty():
         landed = (reached.select("file", "run").join(jumps, ["file", "run"])
                   .select("file", F.col("to_run").alias("run"), "entry"))
@@ -120,7 +123,7 @@ def _reached_runs(candidates: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives under ``path``: ``file``, ``header`` and ``block`` (bytes).
+    """The WARC/1.0 and 1.1 records of all archives under ``path``: ``file``, ``header`` and ``block`` (bytes).
 
     Text before a file's first record and behind a broken chain is left out.
     """
@@ -145,7 +148,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     header = F.substring_index("value", END, 1)
     block = F.substring(F.col("value").cast("binary"), F.octet_length(header) + len(END) + 1,
                         _content_length(header).cast("int"))
-    return whole.unionByName(joined).select("file", header.alias("header"), block.alias("block"))
+    return whole.unionByName(joined).select(
+        "file", F.regexp_replace(header, VERSION, "").alias("header"), block.alias("block"))
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:

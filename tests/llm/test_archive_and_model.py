@@ -46,6 +46,21 @@ def test_an_archive_keeps_every_row_of_a_repeated_page(spark):
     assert Counter(r.refers_to for r in found) == {None: 4, 1: 3, 2: 1}
 
 
+def test_records_of_both_versions_are_read(spark):
+    """The archives are made up; one block quotes a record, and one file is no archive."""
+    def record(version: str, block: str) -> str:
+        return f"WARC/{version}\r\nWARC-Type: resource\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+
+    blocks = ["first", record("1.0", "quoted") + "WARC/1.", "", "last"]
+    path = scratch_path(spark, "archive-test")
+    mixed = "".join(map(record, ["1.0", "1.1", "1.0", "1.0"], blocks))
+    spark.createDataFrame([(mixed,), ("WARC/1.x is not a version",)], "value string").repartition(2, "value").write.option(
+        "lineSep", "\n").text(path)
+    found = warc.read_records(spark, path).collect()
+    assert Counter(bytes(r.block).decode() for r in found) == Counter(blocks)
+    assert all(r.header.startswith("WARC-Type: resource\r\n") for r in found)
+
+
 def test_base_scores_and_held_out_likelihood(spark):
     docs = documents(spark, [*ODD_TEXTS, *(prose(k % 40, 60) + " unseen" * (k == 90) for k in range(100))])
     training = docs.filter("doc_id % 5 <> 0")
