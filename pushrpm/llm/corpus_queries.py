@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pushrpm.llm import (
     decontamination,
     language_model,
+    lexical_search,
     mixing,
     quality_rules,
     rule_classifier,
@@ -16,8 +19,10 @@ from pushrpm.llm import (
     warc,
 )
 from pushrpm.llm.near_duplicates import near_duplicate_groups
+from pushrpm.llm.nearest_vectors import nearest_vectors
 from pushrpm.llm.repeated_text import cut_repeats
 from pushrpm.llm.storage import materialize
+from pushrpm.llm.token_alignment import align_tokenizers
 from pushrpm.session import scratch_path
 
 #: The crawl's URL rules: hosts and path starts to allow or to block.
@@ -105,3 +110,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is passages that stand elsewhere too, and a digest of what is left."""
     cut = cut_repeats(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 20 == 0), k=20)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by the words they share."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence piece vocabulary line up in every document.
+
+    ``tokenizers`` is the folder of the two files, by default the one that ``TOKENIZER_DIR`` names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = align_tokenizers(_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json",
+                             f"{tokenizers}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        digest.alias("groups_sha256"))
