@@ -13,6 +13,7 @@ the whole collection come from them, and a last pass looks the counts up.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushrpm.llm.storage import materialize
+from pushrpm.llm.word_hashes import slices
 
 #: Pairs of token ids whose counts a task holds at a time: 17 bytes each, and about 34 while they are sent.
 MAX_PAIRS = 4_000_000
@@ -82,38 +84,36 @@ def piece_vocabulary(path: str) -> Vocabulary:
 def gallop(needles: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """How many of ``ends`` lie below each needle; both ascend.
 
-    Every 4096th needle is searched first, then every 1024th and so on. Each
-    starts where the last one before it was found, so that steps of 1, 2, 4 ...
-    soon pass its place, and a binary search ends the last step.
+    Every 4096th needle is searched first, then those halfway between, and so
+    on. Each starts where its left neighbour was found. Steps of 1, 2, 4 ...
+    soon pass its place, and a binary search ends the last step. All needles of
+    a round take their steps together.
     """
     ranks = np.zeros(len(needles), np.int64)
     padded = np.append(ends, np.iinfo(np.int64).max)
-    known = 0
-    for stride in (4096, 1024, 256, 64, 16, 4, 1):
-        todo = np.arange(0, len(needles), stride)
-        if known:
-            todo = todo[todo % known > 0]
-            low = ranks[todo - todo % known]
-        else:
-            low = np.zeros(len(todo), np.int64)
-        known = stride
-        high, going, step = low.copy(), np.arange(len(todo)), 1
+    for stride in (1 << k for k in range(12, -1, -1)):
+        todo = np.arange(0 if stride == 4096 else stride, len(needles), 4096 if stride == 4096 else 2 * stride)
+        place = np.zeros(len(todo), np.int64) if stride == 4096 else ranks[todo - stride]
+        going = np.flatnonzero(padded[place] < needles[todo])
+        target, high, step = needles[todo[going]], place[going], 1
         while len(going):
-            going = going[padded[high[going]] < needles[todo[going]]]
-            low[going] = high[going] + 1
-            high[going] = np.minimum(high[going] + step, len(ends))
-            step *= 2
-        going = np.flatnonzero(low < high)
-        while len(going):
-            middle = (low[going] + high[going]) // 2
-            below = padded[middle] < needles[todo[going]]
-            low[going[below]] = middle[below] + 1
-            high[going[~below]] = middle[~below]
-            going = going[low[going] < high[going]]
-        ranks[todo] = low
+            low, high, step = high + 1, np.minimum(high + step, len(ends)), 2 * step
+            below = padded[high] < target
+            place[going[~below]] = _bisect(padded, target[~below], low[~below], high[~below])
+            going, target, high = going[below], target[below], high[below]
+        ranks[todo] = place
     return ranks
 
 
+def _bisect(ends: np.ndarray, targets: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The first place from ``low`` to ``high`` whose end isn't below the target, which that at ``high`` never is."""
+    while np.any(low < high):
+        middle = (low + high) // 2
+        below = ends[middle] < targets
+        low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+    return low
+
+
 class Alignment(NamedTuple):
     """Groups and links of two token lists that cut the same bytes.
 
@@ -143,14 +143,17 @@ def align(lengths_a: np.ndarray, lengths_b: np.ndarray) -> Alignment:
                      np.arange(len(link_a)) + np.repeat(first - before, overlaps))
 
 
+def _id_type(size: int) -> np.dtype:
+    return np.dtype(np.uint16 if size <= 1 << 16 else np.uint32)
+
+
 def _packed(lists: list[list[int]], size: int) -> pa.Array:
-    dtype = np.uint16 if size <= 1 << 16 else np.uint32
-    return pa.array([np.array(ids, dtype).tobytes() for ids in lists], pa.binary())
+    return pa.array([array(_id_type(size).char, ids).tobytes() for ids in lists], pa.binary())
 
 
 def _unpacked(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a column in one list, and where each row's begin and end in it."""
-    dtype = np.dtype(np.uint16 if size <= 1 << 16 else np.uint32)
+    dtype = _id_type(size)
     rows = column.to_pylist()
     return (np.frombuffer(b"".join(rows), dtype).astype(np.int64),
             np.cumsum([0, *(len(row) // dtype.itemsize for row in rows)]))
@@ -165,16 +168,15 @@ def encode(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = byte_level_vocabulary(byte_level_file), piece_vocabulary(piece_file)
         for batch in batches:
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            lists = [vocabulary.encode(texts) for vocabulary in both]
-            for i, text in enumerate(texts):
-                spelt = b" " + text.encode()
-                if not text or any(b"".join([v.pieces[t] for t in ids[i]]) != spelt
-                                   for v, ids in zip(both, lists, strict=True)):
-                    lists[0][i] = lists[1][i] = []
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(_packed(ids, len(v.pieces)) for v, ids in zip(both, lists, strict=True))],
-                ["doc_id", "a", "b"])
+            for first, spelt in slices([b" " + (text or b"") for text in batch["text"].cast(pa.binary()).to_pylist()]):
+                lists = [vocabulary.encode([text[1:].decode() for text in spelt]) for vocabulary in both]
+                for i, text in enumerate(spelt):
+                    if text == b" " or any(b"".join(map(v.pieces.__getitem__, ids[i])) != text
+                                           for v, ids in zip(both, lists, strict=True)):
+                        lists[0][i] = lists[1][i] = []
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(first, len(spelt)),
+                     *(_packed(ids, len(v.pieces)) for v, ids in zip(both, lists, strict=True))], ["doc_id", "a", "b"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         tokens, "doc_id long, a binary, b binary")
@@ -211,23 +213,26 @@ def pair_counts(encoded: DataFrame, byte_level_file: str, piece_file: str) -> Da
     return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
 
 
-def _groups_as_text(a: np.ndarray, b: np.ndarray, found: Alignment, last_cuts: np.ndarray, sizes: tuple[int, int]
+def _groups_as_text(a: np.ndarray, b: np.ndarray, found: Alignment, text_ends: np.ndarray, numbers: np.ndarray
                     ) -> tuple[np.ndarray, np.ndarray]:
-    """``1,2|3;4|5,6`` for all texts of a slice in one run of bytes, and the bytes up to each row of one id."""
-    digits = max(len(str(size)) for size in sizes)
-    numbers = np.array([str(i) for i in range(max(sizes))], f"S{digits}").view(np.uint8).reshape(-1, digits)
+    """``1,2|3;4|5,6`` for all texts of a slice in one run of bytes, and where each text begins and ends in it.
+
+    ``text_ends`` counts the tokens of both kinds up to each text's begin and
+    end. ``numbers`` has the digits of every id, in rows filled up with zeros.
+    """
+    digits = numbers.shape[1]
     starts = [np.append(0, cuts) for cuts in (found.cuts_a, found.cuts_b)]
     in_groups = [np.diff(s) for s in starts]
-    rows = np.zeros((len(a) + len(b), digits + 1), np.uint8)
-    rows[:, digits] = ord(",")
     place_a = np.arange(len(a)) + np.repeat(starts[1][:-1], in_groups[0])
     place_b = np.arange(len(b)) + np.repeat(starts[0][1:], in_groups[1])
+    rows = np.full((len(a) + len(b), digits + 1), ord(","), np.uint8)
     rows[place_a, :digits], rows[place_b, :digits] = numbers[a], numbers[b]
     rows[place_a[found.cuts_a - 1], digits] = ord("|")
     rows[place_b[found.cuts_b - 1], digits] = ord(";")
-    rows[last_cuts - 1, digits] = 0
-    used = rows > 0
-    return rows[used], np.append(0, np.cumsum(used.sum(axis=1)))
+    rows[text_ends[text_ends > 0] - 1, digits] = 0
+    used = rows.ravel() > 0
+    texts = [used[start * (digits + 1):end * (digits + 1)] for start, end in zip(text_ends, text_ends[1:], strict=False)]
+    return rows.ravel()[used], np.cumsum([0, *map(np.count_nonzero, texts)])
 
 
 def _with_sums(encoded: DataFrame, counts: pa.Table, byte_level_file: str, piece_file: str, last: bool) -> DataFrame:
@@ -246,6 +251,8 @@ def _with_sums(encoded: DataFrame, counts: pa.Table, byte_level_file: str, piece
         one, two = byte_level_vocabulary(byte_level_file), piece_vocabulary(piece_file)
         lengths, sizes = (one.lengths, two.lengths), (len(one.pieces), len(two.pieces))
         pairs, n, best = held.value
+        numbers = np.array([str(i) for i in range(max(sizes))], "S")
+        numbers = numbers.view(np.uint8).reshape(len(numbers), -1)
         for batch in batches:
             for part in _slices(batch):
                 a, ends_a = _unpacked(part["a"], sizes[0])
@@ -261,14 +268,12 @@ def _with_sums(encoded: DataFrame, counts: pa.Table, byte_level_file: str, piece
                 if not last:
                     yield pa.RecordBatch.from_arrays([part["doc_id"], part["a"], part["b"], *sums], kept)
                     continue
-                last_rows = (ends_a + ends_b)[1:]
-                text, offsets = _groups_as_text(a, b, found, last_rows[last_rows > 0], sizes)
-                strings = pa.LargeStringArray.from_buffers(
-                    len(part), pa.py_buffer(offsets[ends_a + ends_b]), pa.py_buffer(text)).cast(pa.string())
+                text, offsets = _groups_as_text(a, b, found, ends_a + ends_b, numbers)
+                strings = pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(offsets), pa.py_buffer(text))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(np.diff(ends_a)), pa.array(np.diff(ends_b)),
                      pa.array(np.diff(np.searchsorted(found.cuts_a, ends_a, "right"))), pa.array(np.diff(link_ends)),
-                     strings, *sums], described)
+                     strings.cast(pa.string()), *sums], described)
 
     return encoded.select(*kept).mapInArrow(
         look_up, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long"
