@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pushrpm.config import DEFAULT_AS_OF
-from pushrpm.plans import approx, charts, cohort_report, coverage, deliveries, jobs, models, quality, trends
+from pushrpm.plans import approx, charts, cohort_report, coverage, deliveries, jobs, models, quality, refresh, trends
 from pushrpm.plans import segment_report
 from pushrpm.operators.keys import segment_list as _segment_list
 from pushrpm.session import output_root
@@ -382,14 +382,20 @@ def rate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rate_upsert(_rates(spark, data_dir))
 
 
-def _state_folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a job on one table folder keeps its state, so that its next run continues there."""
-    return f"{output_root(spark)}/{name}/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+def _state_folder(spark: SparkSession, data_dir: str, name: str, *feeds: str) -> str:
+    """Where a job on one table folder keeps its state, so that its next run continues there.
+
+    A feed that is a folder of files grows, and the state with it. One that is a
+    single file can only be replaced; the new file gets a state of its own.
+    """
+    parts = [data_dir, *(tables.file_stamp(spark, tables.table_path(data_dir, feed)) for feed in feeds)]
+    return f"{output_root(spark)}/{name}/{hashlib.sha256('|'.join(parts).encode()).hexdigest()[:16]}"
 
 
 def incremental_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of one table folder; it stays in the output folder, so the next run continues it."""
-    return jobs.incremental_history_refresh(_rates(spark, data_dir), _state_folder(spark, data_dir, "rpm-history"))
+    return jobs.incremental_history_refresh(_rates(spark, data_dir),
+                                            _state_folder(spark, data_dir, "rpm-history", "daily_rpc"))
 
 
 # Streaming -------------------------------------------------------------------------------------
@@ -398,8 +404,8 @@ def _stream(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame
     return read_feed_stream(spark, streams.feed_path(data_dir, table), schema)
 
 
-def _run_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    root = _state_folder(spark, data_dir, f"streams/{name}")
+def _run_dirs(spark: SparkSession, data_dir: str, name: str, feed: str = "user_metrics") -> tuple[str, str]:
+    root = _state_folder(spark, data_dir, f"streams/{name}", feed)
     return f"{root}/sink", f"{root}/checkpoint"
 
 
@@ -415,7 +421,7 @@ def streaming_cohort_rpm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_blended_rpm(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.run_blended_rpm(_stream(spark, data_dir, "daily_rpc", DAILY_RPC),
-                                   _segments(spark, data_dir), *_run_dirs(spark, data_dir, "blended-rpm"))
+                                   _segments(spark, data_dir), *_run_dirs(spark, data_dir, "blended-rpm", "daily_rpc"))
 
 
 def streaming_unpriced_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,5 +449,18 @@ def revenue_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
                                           tables.rate_deliveries(spark, data_dir))
 
 
+def rate_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of all rate loads; the next run takes in only those that have arrived since."""
+    return refresh.rate_load_job(tables.rate_deliveries(spark, data_dir),
+                                 _state_folder(spark, data_dir, "rate-loads", "rate_deliveries"))
+
+
+def cohort_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age-cohort history of both feeds' loads; the next run takes in only those that have arrived since."""
+    return refresh.cohort_history_refresh(
+        tables.activity_deliveries(spark, data_dir), tables.rate_deliveries(spark, data_dir),
+        _state_folder(spark, data_dir, "cohort-history", "activity_deliveries", "rate_deliveries"))
+
+
 def rpm_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rpm_change_drivers(_rates(spark, data_dir), _segments(spark, data_dir))

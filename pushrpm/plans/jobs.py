@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +38,7 @@ from pushrpm.sources.files import (
     write_partitions,
 )
 from pushrpm.sources.schemas import DAILY_RPC, USER_METRICS
+from pushrpm.sources.versions import DayTables
 
 T_ = TypeVar("T_")
 
@@ -268,49 +268,43 @@ def history_rows(raw: DataFrame) -> DataFrame:
                       round_cents(per_mille("revenue", "receives")).alias("rpm"))
 
 
-def _day_digests(daily_rpc: DataFrame) -> DataFrame:
-    """One row per day of the feed: its number of rows and a checksum of them, in any order."""
-    checksum = F.sum(F.xxhash64(*DAILY_RPC.fieldNames()).cast("decimal(20,0)"))
-    return daily_rpc.groupBy("date").agg(F.count(F.lit(1)).alias("rows"), checksum.alias("checksum"))
-
-
-def _merged_days(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The digests of the days as they were when last merged; none before the first refresh."""
-    try:
-        return spark.read.schema(schema).parquet(f"{root}/progress")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def read_history(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("country", T.StringType()), T.StructField("platform", T.StringType()),
-        T.StructField("advertiser", T.StringType()), T.StructField("receives", T.LongType()),
-        T.StructField("revenue", T.DecimalType(29, 4)), T.StructField("rpm", T.DoubleType()),
-        T.StructField("date", T.DateType())])
-    return (spark.read.schema(schema).parquet(f"{root}/history")
-                 .select("date", "country", "platform", "advertiser", "receives", "revenue", "rpm"))
+FEED_ROWS = T.StructType([*DAILY_RPC.fields, T.StructField("file", T.StringType()), T.StructField("row", T.LongType())])
+RPM_HISTORY = T.StructType([
+    T.StructField("date", T.DateType()), T.StructField("country", T.StringType()),
+    T.StructField("platform", T.StringType()), T.StructField("advertiser", T.StringType()),
+    T.StructField("receives", T.LongType()), T.StructField("revenue", T.DecimalType(29, 4)),
+    T.StructField("rpm", T.DoubleType())])
+MERGED_DAYS = T.StructType([T.StructField("date", T.DateType()), T.StructField("rows", T.LongType()),
+                            T.StructField("checksum", T.DecimalType(30, 0))])
 
 
 def incremental_history_refresh(daily_rpc: DataFrame, root: str) -> DataFrame:
-    """Bring the history under ``root`` up to date with the feed and return it.
-
-    Days that are new, or whose rows have changed since they were last merged,
-    are computed anew and replaced; all other days stay as they are. A day is
-    recorded as merged only after it is stored, so a refresh that was stopped
-    repeats the days that it had not finished, and no row counts twice.
+    """Merge the feed's rows into the history under ``root`` and return the history.
+
+    ``daily_rpc`` is read straight from Parquet, as a whole or in any portions.
+    A row is known by its file and its place there, so it counts once however
+    often it is passed in, while equal rows each count. Days whose rows are as
+    they were at the last run are left alone, the others are merged by row and
+    summed anew. All tables change at once, so a refresh that was stopped is
+    repeated.
     """
-    spark = daily_rpc.sparkSession
-    checkpoint_root(spark)
-    now = _day_digests(daily_rpc)
-    changed = now.join(_merged_days(spark, root, now.schema), now.columns, "left_anti")
-    # Fixed before the history is written: these are the digests of the rows merged below.
-    changed = changed.checkpoint()
+    tables = DayTables(daily_rpc.sparkSession, root)
+    checkpoint_root(tables.spark)
+    feed = daily_rpc.select(*DAILY_RPC.fieldNames(), F.col("_metadata.file_path").alias("file"),
+                            F.col("_metadata.row_index").alias("row"))
+    checksum = F.sum(F.xxhash64(*FEED_ROWS.fieldNames()).cast("decimal(20,0)"))
+    now = feed.groupBy("date").agg(F.count(F.lit(1)).alias("rows"), checksum.alias("checksum"))
+    # Fixed before anything is written: these are the digests of the rows merged below.
+    changed = now.join(tables.read("merged", MERGED_DAYS), now.columns, "left_anti").checkpoint()
     if not changed.isEmpty():
-        write_partitions(history_rows(daily_rpc.join(changed.select("date"), "date", "left_semi")),
-                         f"{root}/history", "date")
-        write_partitions(changed, f"{root}/progress", "date")
-    return read_history(spark, root)
+        days = changed.select("date")
+        rows = (feed.join(days, "date", "left_semi")
+                .unionByName(tables.read("rows", FEED_ROWS).join(days, "date", "left_semi"))
+                .dropDuplicates(["date", "file", "row"]))
+        tables.write("history", days, history_rows(tables.write("rows", days, rows)))
+        tables.write("merged", days, changed)
+        tables.commit()
+    return tables.read("history", RPM_HISTORY)
 
 
 # Validation outputs ------------------------------------------------------------

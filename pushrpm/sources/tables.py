@@ -50,6 +50,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """Size and time of a table that is a single file, or nothing if it is a folder, to which files are added."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location)
+    return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str,
                validate: bool = True) -> DataFrame:
     """Read one of the declared tables from a folder."""

@@ -6,11 +6,13 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pushrpm import entrypoints
-from pushrpm.plans import trends
+from pushrpm.plans import jobs, trends
+from pushrpm.sources import tables
 from pushrpm.sources.files import write_partitions
 from pushrpm.sources.jdbc import date_predicates
 
@@ -51,6 +53,27 @@ def test_repeated_rows_of_later_batches_are_dropped(spark, odd_dir, workdir):
         assert rows_of(found) == rows_of(rows.distinct())
 
 
+@pytest.mark.parametrize("report", [*STREAMS, entrypoints.incremental_history_refresh, entrypoints.rate_load_job])
+def test_a_replaced_file_is_read_anew(spark, odd_dir, workdir, report):
+    for table in ("daily_rpc", "user_metrics", "segments", "rate_deliveries"):
+        rows = pq.read_table(f"{odd_dir}/{table}.parquet")
+        pq.write_table(rows.slice(0, rows.num_rows // 2 if table != "segments" else None), f"{workdir}/{table}.parquet")
+    report(spark, workdir)
+    for table in ("daily_rpc", "user_metrics", "rate_deliveries"):
+        pq.write_table(pq.read_table(f"{odd_dir}/{table}.parquet"), f"{workdir}/{table}.parquet")
+    assert rows_of(report(spark, workdir)) == rows_of(report(spark, odd_dir))
+
+
+def test_history_is_the_same_for_any_portions_of_the_feed(spark, odd_dir, workdir):
+    feed = tables.daily_rpc(spark, odd_dir)
+    whole = rows_of(jobs.incremental_history_refresh(feed, f"{workdir}/whole"))
+    for part in (0, 1, 0, 2):
+        some = feed.where(F.pmod(F.xxhash64("receives", "advertiser"), F.lit(3)) == part)
+        found = jobs.incremental_history_refresh(some, f"{workdir}/portions")
+    assert rows_of(found) == whole
+    assert rows_of(jobs.incremental_history_refresh(feed, f"{workdir}/portions")) == whole
+
+
 def test_partition_writes_gather_rows_first(spark, workdir):
     days = spark.range(0, 4000, 1, 40).select("id", F.pmod("id", F.lit(5)).alias("day"))
     write_partitions(days, f"{workdir}/days", "day")
