@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pushrpm.llm.components import connected_components
-from pushrpm.llm.storage import materialize
+from pushrpm.llm.storage import materialize, temporary_tables
 from pushrpm.llm.word_hashes import mixed, shingle_sets
 
 MIN_PERCENT = 75
@@ -143,8 +143,12 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _stars(members: DataFrame, seed: int) -> DataFrame:
-    """Pairs of each band's members with one of them, unless the two are connected already."""
-    order = F.struct(F.xxhash64("doc_id", "band", F.lit(seed)), "doc_id", "component")
+    """Pairs of each band's members with one of them, unless the two are connected already.
+
+    The first time that is the one which agrees with most documents over all
+    bands: in a group of edited copies, the text that the others came from.
+    """
+    order = F.struct(F.xxhash64("doc_id", "band", F.lit(seed)) if seed else -F.col("agreements"), "doc_id", "component")
     star = members.groupBy("band").agg(F.min(order).alias("star"))
     return (members.join(star, "band").filter("component <> star.component")
             .select(F.least("doc_id", "star.doc_id").alias("a"), F.greatest("doc_id", "star.doc_id").alias("b"))
@@ -161,15 +165,17 @@ def _all_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     fewer comparisons than it makes, all of those pairs are compared.
     """
     bands = _band_members(sets)
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    members = materialize(bands.join(shared, "band").withColumn("component", F.col("doc_id")), "band-members")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = materialize(bands.join(shared, "band"), "band-members")
+    agreements = members.groupBy("doc_id").agg(F.sum("n").alias("agreements"))
+    members = members.join(agreements, "doc_id").select("band", "doc_id", "agreements", F.col("doc_id").alias("component"))
     links, before = None, float("inf")
     for seed in count():
         found = _linked(materialize(_likely(_stars(members, seed), sets), "star-pairs"), docs)
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links)
-        members = (members.select("band", "doc_id").join(labels, F.col("doc_id") == F.col("node"), "left")
-                   .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+        members = (members.drop("component").join(labels, F.col("doc_id") == F.col("node"), "left")
+                   .select("band", "doc_id", "agreements", F.coalesce("component", "doc_id").alias("component")))
         apart = (members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                  .filter("x < y").select("band"))
         members = materialize(members.join(apart, "band"), "band-members")
@@ -191,10 +197,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest doc_id that links reach; the document that
     has it is kept, the others of its group are not. Texts without words, null
-    or empty, are linked with nothing and kept. Rows that repeat a doc_id are
-    one document: they share its group and its fate. A row without a doc_id is
-    kept and has no component.
+    or empty, are linked with nothing and kept. Rows that repeat
+    a doc_id are judged by their own texts: each gets the group of its text. A
+    row without a doc_id is kept and has no component.
     """
+    with temporary_tables(docs.sparkSession):
+        return materialize(_groups(docs), "near-duplicate-groups", keep=True)
+
+
+def _groups(docs: DataFrame) -> DataFrame:
     sketches = materialize(sketch_documents(docs), "sketches")
     sets = materialize(
         sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("fingerprint", "n_shingles")
