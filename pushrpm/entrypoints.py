@@ -20,8 +20,9 @@ from pushrpm.operators.keys import segment_list as _segment_list
 from pushrpm.session import output_root
 from pushrpm.sources import tables
 from pushrpm.sources.files import read_parquet_by_dates
-from pushrpm.sources.schemas import DAILY_RPC, USER_METRICS
+from pushrpm.sources.schemas import ACTIVITY_DELIVERIES, DAILY_RPC, RATE_DELIVERIES, USER_METRICS
 from pushrpm.streaming import reports as streams
+from pushrpm.streaming.pricing import run_late_pricing
 from pushrpm.streaming.sinks import read_feed_stream
 
 
@@ -434,6 +435,12 @@ def streaming_activity_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
                                       *_run_dirs(spark, data_dir, "activity-dedup"))
 
 
+def streaming_late_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _state_folder(spark, data_dir, "streams/late-pricing", "activity_deliveries", "rate_deliveries")
+    return run_late_pricing(_stream(spark, data_dir, "activity_deliveries", ACTIVITY_DELIVERIES),
+                            _stream(spark, data_dir, "rate_deliveries", RATE_DELIVERIES), f"{root}/sink", f"{root}/checkpoint")
+
+
 # Feeds with load times -------------------------------------------------------
 
 def rate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,6 +456,11 @@ def revenue_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
                                           tables.rate_deliveries(spark, data_dir))
 
 
+def cohort_reports_as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.cohort_reports_as_sent(tables.activity_deliveries(spark, data_dir),
+                                             tables.rate_deliveries(spark, data_dir))
+
+
 def rate_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of all rate loads; the next run takes in only those that have arrived since."""
     return refresh.rate_load_job(tables.rate_deliveries(spark, data_dir),

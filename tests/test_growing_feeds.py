@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,9 @@ from pushrpm.plans import jobs, trends
 from pushrpm.sources import tables
 from pushrpm.sources.files import write_partitions
 from pushrpm.sources.jdbc import date_predicates
+from pushrpm.sources.schemas import ACTIVITY_DELIVERIES, RATE_DELIVERIES
+from pushrpm.streaming.pricing import run_late_pricing
+from pushrpm.streaming.sinks import read_feed_stream
 
 STREAMS = [entrypoints.streaming_activity_totals, entrypoints.streaming_cohort_rpm,
            entrypoints.streaming_blended_rpm, entrypoints.streaming_unpriced_counts,
@@ -93,3 +97,31 @@ def test_lapsed_advertisers_are_named_from_the_whole_table(spark, last_week, exp
         [(dt.date(2025, 8, 1), "ACME", 9), (dt.date(2025, 10, 3), "acme ", 5), (dt.date(2025, 10, 5), "acme", 0),
          (dt.date(2025, 10, 9), "Acme", last_week)], "date date, advertiser string, receives long")
     assert [tuple(r) for r in trends.lapsed_advertisers(rates, "2025-10-15").collect()] == expected
+
+
+def test_late_pricing_is_the_same_for_any_split_of_the_loads(spark, odd_dir, workdir):
+    feeds = {"activity_deliveries": tables.activity_deliveries(spark, odd_dir),
+             "rate_deliveries": tables.rate_deliveries(spark, odd_dir)}
+    # Up to when each feed has arrived at a run: now the rates are behind, now the activity.
+    runs = [("2000-01-01", "2000-01-01"), ("2025-10-01", "2025-09-20"), ("2025-10-02", "2025-10-20"),
+            ("2026-02-01", "2025-10-20"), ("2026-02-01", "2025-11-25"), ("2026-02-01", "2026-02-01")]
+    for before, now in pairwise(runs):
+        for (table, rows), since, until in zip(feeds.items(), before, now, strict=True):
+            arrived = rows.where(F.col("loaded_at").between(F.lit(since).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz")))
+            arrived.write.mode("append").parquet(f"{workdir}/{table}.parquet")
+        found = entrypoints.streaming_late_pricing(spark, workdir)
+        assert found.count() == spark.read.parquet(f"{workdir}/activity_deliveries.parquet").count()
+    assert rows_of(found) == rows_of(entrypoints.streaming_late_pricing(spark, odd_dir))
+    assert {r.status for r in found.select("status").distinct().collect()} == {"direct", "waited", "expired"}
+
+
+def test_rows_stop_waiting_once_priced_or_expired(spark, odd_dir, workdir):
+    activity, rates = tables.activity_deliveries(spark, odd_dir), tables.rate_deliveries(spark, odd_dir)
+    until = dt.datetime(2025, 10, 20)
+    for table, rows in (("activity", activity), ("rates", rates.where(F.col("loaded_at") <= until))):
+        rows.write.parquet(f"{workdir}/{table}")
+    run_late_pricing(read_feed_stream(spark, f"{workdir}/activity", ACTIVITY_DELIVERIES),
+                     read_feed_stream(spark, f"{workdir}/rates", RATE_DELIVERIES), f"{workdir}/sink", f"{workdir}/checkpoint")
+    waiting = spark.read.parquet(f"{workdir}/sink/priced").where("settled = 'false'")
+    oldest = waiting.agg(F.min("loaded_at")).first()[0]
+    assert until - dt.timedelta(days=8) < oldest
