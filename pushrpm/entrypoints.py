@@ -14,7 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pushrpm.config import DEFAULT_AS_OF
-from pushrpm.plans import approx, charts, cohort_report, coverage, deliveries, jobs, models, quality, refresh, trends
+from pushrpm.plans import approx, charts, cohort_report, coverage, deliveries, jobs, level_shifts, master_names
+from pushrpm.plans import models, quality, refresh, summaries, trends
 from pushrpm.plans import segment_report
 from pushrpm.operators.keys import segment_list as _segment_list
 from pushrpm.session import output_root
@@ -302,6 +303,19 @@ def stratified_activity_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.stratified_activity_sample(_activity(spark, data_dir))
 
 
+def segment_summary_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.segment_summary_store(_rates(spark, data_dir), _segments(spark, data_dir),
+                                           _state_folder(spark, data_dir, "segment-summaries"))
+
+
+def rpm_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_shifts.rpm_level_shifts(_rates(spark, data_dir), _segments(spark, data_dir))
+
+
+def advertiser_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return master_names.advertiser_master(_rates(spark, data_dir), _activity(spark, data_dir))
+
+
 # Models ---------------------------------------------------------------------------------
 
 def advertiser_rpm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
