@@ -54,13 +54,37 @@ def item_sketches(benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT
             .select("item_id", F.explode(F.slice("hashes", F.lit(1), length)).alias("shingle_hash")))
 
 
+def word_runs(text: Column, n: int) -> Column:
+    """The distinct runs of ``n`` words of a text, lower-cased."""
+    def runs(w: Column) -> Column:
+        return F.transform(F.slice(w, 1, F.greatest(F.size(w) - (n - 1), F.lit(0))), lambda _, i: F.slice(w, i + 1, n))
+
+    return F.array_distinct(let(words(lower_ascii(text)), runs))
+
+
+def short_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """``doc_id`` and ``item_id`` where a document has all words of an item of one to four words in a row.
+
+    The documents are read once for each such length that occurs; None if none does.
+    """
+    items = benchmark.select("item_id", words(lower_ascii(F.col("text"))).alias("item_words"))
+    short = items.filter(F.size("item_words").between(1, SHINGLE_WORDS - 1)).withColumn("n", F.size("item_words"))
+    found = None
+    for (n,) in short.select("n").distinct().orderBy("n").collect():
+        in_docs = docs.select("doc_id", F.explode(word_runs(F.col("text"), n)).alias("item_words"))
+        matches = in_docs.join(short.filter(F.col("n") == n), "item_words").select("doc_id", "item_id")
+        found = matches if found is None else found.unionByName(matches)
+    return found
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame,
                  min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Each document with each benchmark item it holds: ``doc_id``, ``item_id``,
     ``n_shared``, ``n_shingles`` (of the item) and ``containment``.
 
     Null and empty texts hold nothing and are held by nothing. An item with
-    fewer than five words is found only in a document that is that item.
+    fewer than five words counts as one shingle, found where a document has
+    these words in a row.
     Items repeated under other ids are reported under each id; rows that
     repeat a doc_id count as one document if their texts agree.
     """
@@ -73,12 +97,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame,
     suspects = (docs.select("doc_id", "text").join(wanted, "doc_id")
                 .select("doc_id", "items", shingles(F.col("text")).alias("doc_shingles"))
                 .select("doc_id", F.explode("items").alias("item_id"), "doc_shingles"))
-    return (suspects.join(items, "item_id").select(
+    found = (suspects.join(items, "item_id").select(
         "doc_id", "item_id",
         F.size(F.array_intersect("item_shingles", "doc_shingles")).cast("long").alias("n_shared"),
         F.size("item_shingles").cast("long").alias("n_shingles"))
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-        .filter(F.col("containment") >= min_containment).distinct())
+        .filter(F.col("containment") >= min_containment))
+    short = short_matches(docs, benchmark)
+    if short is not None:
+        one = F.lit(1).cast("long")
+        found = found.unionByName(short.select("doc_id", "item_id", one.alias("n_shared"), one.alias("n_shingles"),
+                                               F.lit(1.0).alias("containment")))
+    return found.distinct()
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

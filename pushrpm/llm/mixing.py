@@ -81,6 +81,18 @@ def mixing_rates(docs: DataFrame) -> DataFrame:
                                     F.array_min(misses)["seed"].alias("seed")), "mixing-rates")
 
 
+ADDED = ("source_size", "target", "copies")
+
+
+def _with_copies(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as a whole in ``row``, next to its source's figures and its copies."""
+    rates = mixing_rates(docs).withColumnRenamed("source", "mixed_source")
+    rows = docs.select(F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias("row"), "doc_id", "source")
+    copies = (F.floor("rate") + _extra_copy(F.col("rate"), F.col("seed"))).cast("long")
+    return (rows.join(rates, F.col("source").eqNullSafe(F.col("mixed_source")))
+            .select("row", "source_size", "target", copies.alias("copies")))
+
+
 def copies_taken(docs: DataFrame) -> DataFrame:
     """``docs`` with ``source_size``, ``target`` and ``copies``, the times each document is taken.
 
@@ -88,15 +100,10 @@ def copies_taken(docs: DataFrame) -> DataFrame:
     words gets target 0 and no copies. Repeated rows are drawn alike. Columns
     of ``docs`` with the added names are replaced.
     """
-    rates = mixing_rates(docs).withColumnsRenamed(
-        {"source": "mix_source", "rate": "mix_rate", "seed": "mix_seed"})
-    copies = (F.floor("mix_rate") + _extra_copy(F.col("mix_rate"), F.col("mix_seed"))).cast("long")
-    return (docs.drop("source_size", "target", "copies")
-            .join(rates, F.col("source").eqNullSafe(F.col("mix_source")))
-            .withColumn("copies", copies).drop("mix_source", "mix_rate", "mix_seed"))
+    return _with_copies(docs).select(*(F.col("row")[name].alias(name) for name in docs.columns if name not in ADDED), *ADDED)
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as many times as the mix takes it."""
-    one_each = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
-    return copies_taken(docs).select(*docs.columns, one_each.alias("_copy")).drop("_copy")
+    """The mixed corpus: each row of ``docs`` as many times as the mix takes it, with all its columns as they are."""
+    return (_with_copies(docs).select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
+            .select("row.*"))

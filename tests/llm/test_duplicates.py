@@ -64,13 +64,18 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_leaks_match_exact_containment(spark):
-    items = [prose(10 + k, n) for k, n in enumerate([5, 9, 20, 45, 90])] + ["too short", None, ""]
+    items = [prose(10 + k, n) for k, n in enumerate([5, 9, 20, 45, 90])] + ["too short", "Gone", None, ""]
     benchmark = spark.createDataFrame([(k, t) for k, t in enumerate(items)], "item_id long, text string")
     texts = [*ODD_TEXTS, prose(50, 9000) + " " + items[3].upper() + " " + prose(51, 9000), items[0],
              prose(52, 40) + " " + edited(items[4], 10, 50) + " x", edited(items[3], *range(0, 45, 5)), "too short",
-             *(prose(60, 5) + " " + t for t in items[:3])]
-    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
-                if shingles(item) and len(shingles(item) & shingles(text)) >= 0.75 * len(shingles(item))}
+             *(prose(60, 5) + " " + t for t in items[:3]), "It is TOO\nshort by far", "too short too short", "gone", "too", "begone"]
+
+    def holds(text, item):
+        if len((item or "").split()) in range(1, 5):
+            return f" {' '.join(item.lower().split())} " in f" {' '.join((text or '').lower().split())} "
+        return bool(shingles(item)) and len(shingles(item) & shingles(text)) >= 0.75 * len(shingles(item))
+
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if holds(text, item)}
     docs = documents(spark, texts)
     assert {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()} == expected
     clean = decontaminate(docs, benchmark)

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from pushrpm.llm import mixing, quality_rules, rule_classifier, sharding, url_filter
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -94,6 +95,16 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_leaves_columns_with_its_own_names_alone(spark):
+    docs = documents(spark, [prose(k, 20) for k in range(60)])
+    names = ["target", "source_size", "copies", "rate", "seed", "row", "mixed_source", "a.b"]
+    wide = docs.select("*", *(F.lit(-1).alias(name) for name in names))
+    mixed = mixing.mix(wide)
+    assert mixed.columns == wide.columns
+    assert {tuple(r[name] for name in names) for r in mixed.collect()} == {(-1,) * len(names)}
+    assert sorted(r.doc_id for r in mixed.collect()) == sorted(r.doc_id for r in mixing.mix(docs).collect())
+
+
 def test_shards_and_slots(spark):
     docs = documents(spark, [*ODD_TEXTS, *map(str, range(2000))])
     rows = sharding.shard_slots(docs.unionByName(docs.limit(3)), sharding.even_tree()).collect()
