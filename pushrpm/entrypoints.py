@@ -71,11 +71,11 @@ def series_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def receives_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.receives_series(advertiser_rpm(spark, data_dir), series_labels(spark, data_dir))
+    return charts.receives_series(*charts.report_and_labels(_rates(spark, data_dir), _segments(spark, data_dir)))
 
 
 def rpm_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.rpm_series(advertiser_rpm(spark, data_dir), series_labels(spark, data_dir))
+    return charts.rpm_series(*charts.report_and_labels(_rates(spark, data_dir), _segments(spark, data_dir)))
 
 
 def receives_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,7 +329,7 @@ def rate_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sources ----------------------------------------------------------------------------------
 
 def source_rate_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rate table read once and dealt to eight tasks by date range."""
+    """The rate table read once and dealt to tasks by date."""
     return read_parquet_by_dates(spark, tables.table_path(data_dir, "daily_rpc"), DAILY_RPC)
 
 

@@ -34,7 +34,8 @@ from pushrpm.functions.keys import advertiser_key, display_name
 from pushrpm.operators.grid import value_grid
 from pushrpm.operators.ordering import total_last
 from pushrpm.operators.pivot import distinct_labels, pivot_unique, quoted
-from pushrpm.plans.segment_report import advertiser_day_groups, segment_rows
+from pushrpm.plans.segment_report import advertiser_day_groups, segment_rows, shown_rows
+from pushrpm.session import checkpoint_root
 
 SEGMENT = ["country", "platform"]
 RESERVED_LABELS = [*SEGMENT, "date", TOTAL_LABEL.lower(), BLENDED_LABEL.lower()]
@@ -67,7 +68,18 @@ def advertiser_labels(names: DataFrame) -> DataFrame:
 def series_labels(daily_rpc: DataFrame, segments: DataFrame, as_of=DEFAULT_AS_OF,
                   days: int = SEGMENT_WINDOW_DAYS) -> DataFrame:
     """The column label of every advertiser that the segment report shows on some day."""
-    groups = advertiser_day_groups(segment_rows(daily_rpc, segments, *window_bounds(as_of, days)))
+    return _labels(advertiser_day_groups(segment_rows(daily_rpc, segments, *window_bounds(as_of, days))))
+
+
+def report_and_labels(daily_rpc: DataFrame, segments: DataFrame, as_of=DEFAULT_AS_OF,
+                      days: int = SEGMENT_WINDOW_DAYS) -> tuple[DataFrame, DataFrame]:
+    """The segment report and its advertisers' column labels, from one pass over the feed."""
+    checkpoint_root(daily_rpc.sparkSession)
+    groups = advertiser_day_groups(segment_rows(daily_rpc, segments, *window_bounds(as_of, days))).checkpoint()
+    return shown_rows(groups), _labels(groups)
+
+
+def _labels(groups: DataFrame) -> DataFrame:
     names = (groups.where(~F.col("is_total")).groupBy(advertiser_key("advertiser").alias("advertiser"))
              .agg(F.min("advertiser").alias("name"), F.max("raw_rpm").alias("best")).where("best > 0"))
     return advertiser_labels(names.drop("best"))

@@ -71,11 +71,11 @@ def normalise_feed_keys(df: DataFrame) -> DataFrame:
 
 
 def stage_table(spark: SparkSession, source_path: str, schema: T.StructType, target: str,
-                lo=None, hi=None, n: int = 8) -> DataFrame:
+                lo=None, hi=None, n: int | None = None) -> DataFrame:
     """Load a feed with its declared schema into a date-partitioned staging table.
 
     The source is validated against the schema (a mismatching file is
-    rejected), read as ``n`` date-range scans, normalised and written with
+    rejected), dealt to tasks by date, normalised and written with
     ``partitionBy("date")``; the table is replaced on every run. Returns the
     staged rows read back.
     """
@@ -88,12 +88,12 @@ def stage_table(spark: SparkSession, source_path: str, schema: T.StructType, tar
 
 
 def stage_daily_rpc(spark: SparkSession, source_path: str, target: str, lo=None, hi=None,
-                    n: int = 8) -> DataFrame:
+                    n: int | None = None) -> DataFrame:
     return stage_table(spark, source_path, DAILY_RPC, target, lo, hi, n)
 
 
 def stage_user_metrics(spark: SparkSession, source_path: str, target: str, lo=None, hi=None,
-                       n: int = 8) -> DataFrame:
+                       n: int | None = None) -> DataFrame:
     return stage_table(spark, source_path, USER_METRICS, target, lo, hi, n)
 
 
@@ -169,8 +169,8 @@ def segment_report_job(daily_rpc: DataFrame, segments: DataFrame, root: str,
     the report (read back) and the manifest of chart outputs.
     """
     spark = daily_rpc.sparkSession
-    report = _write_segment_dataset(advertiser_rpm(daily_rpc, segments, as_of), f"{root}/advertiser_rpm")
-    dates, labels = report_dates(as_of), charts.series_labels(daily_rpc, segments, as_of)
+    report, labels = charts.report_and_labels(daily_rpc, segments, as_of)
+    report, dates = _write_segment_dataset(report, f"{root}/advertiser_rpm"), report_dates(as_of)
     written = _write_outputs({
         "receives_series": lambda: charts.receives_series(report, labels),
         "rpm_series": lambda: charts.rpm_series(report, labels),
