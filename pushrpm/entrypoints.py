@@ -14,8 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pushrpm.config import DEFAULT_AS_OF
-from pushrpm.plans import approx, charts, cohort_report, coverage, deliveries, jobs, level_shifts, master_names
-from pushrpm.plans import models, quality, refresh, summaries, trends
+from pushrpm.plans import approx, charts, cohort_report, correlation, coverage, deliveries, jobs, level_shifts
+from pushrpm.plans import master_names, models, quality, refresh, summaries, trends
 from pushrpm.plans import segment_report
 from pushrpm.operators.keys import segment_list as _segment_list
 from pushrpm.session import output_root
@@ -316,6 +316,10 @@ def advertiser_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return master_names.advertiser_master(_rates(spark, data_dir), _activity(spark, data_dir))
 
 
+def advertisers_moving_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlation.advertisers_moving_together(_rates(spark, data_dir))
+
+
 # Models ---------------------------------------------------------------------------------
 
 def advertiser_rpm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,5 +492,11 @@ def cohort_history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         _state_folder(spark, data_dir, "cohort-history", "activity_deliveries", "rate_deliveries"))
 
 
+def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All statements so far; a later run bills the months that have closed since."""
+    return refresh.monthly_statements(tables.rate_deliveries(spark, data_dir),
+                                      _state_folder(spark, data_dir, "statements", "rate_deliveries"))
+
+
 def rpm_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.rpm_change_drivers(_rates(spark, data_dir), _segments(spark, data_dir))

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pushrpm.plans import level_shifts, master_names, summaries
+from pushrpm.plans import correlation, level_shifts, master_names, summaries
 from pushrpm.plans.segment_report import advertiser_rpm_history
 from pushrpm.sources import tables
 from tests.conftest import data_root
@@ -143,3 +143,26 @@ def test_master_names_of_the_feeds(spark):
     for a, b in combinations(found, 2):
         if min(len(a), len(b)) >= 6 and one_error_apart(a, b):
             assert found[a].master == found[b].master
+
+
+def test_partners_correlate_best_over_common_days(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "BLOCK", 20)
+    rates = tables.daily_rpc(spark, os.path.join(data_root(), "sf0.01"))
+    values = defaultdict(dict)
+    for r in rates.where("advertiser IS NOT NULL AND receives IS NOT NULL").collect():
+        days = values[r.advertiser.rstrip(" ").lower()]
+        days[r.date] = days.get(r.date, 0) + r.receives
+    want = defaultdict(list)
+    for a, b in combinations(values, 2):
+        common = sorted(values[a].keys() & values[b].keys())
+        x, y = ([values[name][day] for day in common] for name in (a, b))
+        if len(common) >= 28 and len(set(x)) > 1 and len(set(y)) > 1:
+            found = round(float(np.corrcoef(x, y)[0, 1]), 4)
+            if found > 0:
+                want[a].append((-found, -len(common), b))
+                want[b].append((-found, -len(common), a))
+    found = defaultdict(list)
+    for r in correlation.advertisers_moving_together(rates).orderBy("advertiser", "rank").collect():
+        found[r.advertiser].append((-r.correlation, -r.days, r.partner))
+    assert found and found == {name: sorted(partners)[:10] for name, partners in want.items()}
+    assert correlation.advertisers_moving_together(rates.limit(0)).count() == 0
