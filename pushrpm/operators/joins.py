@@ -72,20 +72,3 @@ def attach_rates(activity: DataFrame, rates: DataFrame) -> DataFrame:
     )
     joined = keyed.join(rate_keys(rates), MATCH_KEYS, "left")
     return joined.drop("k_country", "k_platform", "k_advertiser")
-
-
-def has_rate(activity: DataFrame, rates: DataFrame, flag: str = "priced") -> DataFrame:
-    """Activity rows with a boolean ``flag``: does any rate row share their key?
-
-    Counts each activity row once however many rate rows match, by joining to
-    the distinct rate keys.
-    """
-    keys = rate_keys(rates).select(*MATCH_KEYS).distinct().withColumn(flag, F.lit(True))
-    keyed = activity.select(
-        "*",
-        country_key("country").alias("k_country"),
-        platform_key("platform").alias("k_platform"),
-        advertiser_key("advertiser").alias("k_advertiser"),
-    )
-    out = keyed.join(keys, MATCH_KEYS, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-    return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pushrpm.functions.keys import advertiser_key, country_key, platform_key
+from pushrpm.functions.keys import country_key, platform_key
 from pushrpm.operators.joins import broadcast_if_small
 
 # Segments are (country, platform) pairs; a session would need thousands of
@@ -19,16 +19,6 @@ def normalise_segment_keys(df: DataFrame) -> DataFrame:
               .withColumn("platform", platform_key("platform")))
 
 
-def with_match_keys(df: DataFrame, prefix: str = "k_") -> DataFrame:
-    """Add the three match keys ``k_country``, ``k_platform``, ``k_advertiser``."""
-    return df.select(
-        "*",
-        country_key("country").alias(prefix + "country"),
-        platform_key("platform").alias(prefix + "platform"),
-        advertiser_key("advertiser").alias(prefix + "advertiser"),
-    )
-
-
 def segment_pairs(segments: DataFrame) -> DataFrame:
     """Normalised (country, platform) pairs as stored; pairs with a NULL part dropped."""
     return (segments
