@@ -8,23 +8,23 @@ in a band of registers are candidates. The estimate from whole sketches drops mo
 of the false ones, and full shingle sets decide on the rest.
 
 Large groups do not expand into all pairs. Documents with equal sets stand for
-each other. Within a band's group all are compared with one member at a time, and
-only pairs that are not connected by then are looked at singly.
+each other. Within a band's group all are compared with one member at a time. Of
+the documents that are still apart then, only those pairs are looked at that share
+one of their rarest shingles, as any two similar enough sets must.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushrpm.llm.components import connected_components
 from pushrpm.llm.storage import materialize, temporary_tables
-from pushrpm.llm.word_hashes import mixed, shingle_sets
+from pushrpm.llm.word_hashes import mixed, shingle_sets, slices
 
 MIN_PERCENT = 75
 BUCKETS, BAND = 128, 4
@@ -155,22 +155,74 @@ def _stars(members: DataFrame, seed: int) -> DataFrame:
             .distinct())
 
 
+def _shingles(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``component``, the set's ``size`` and one ``shingle`` per row, for all distinct shingles."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in slices(_encoded(batch["text"])):
+                part, sets = batch.slice(start, len(texts)), shingle_sets(texts)
+                sizes = np.array([len(s) for s in sets])
+                owner = pa.array(np.repeat(np.arange(len(sets)), sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(owner), part["component"].take(owner), pa.array(np.repeat(sizes, sizes)),
+                     pa.array(np.concatenate(sets).view(np.int64))], ["doc_id", "component", "size", "shingle"])
+
+    return docs.select("doc_id", "component", "text").mapInArrow(
+        explode, "doc_id long, component long, size long, shingle long")
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size) * 20)
+
+
+def _pairs_by_rare_shingles(apart: DataFrame, docs: DataFrame) -> DataFrame:
+    """All pairs ``a`` and ``b`` of different components that can be similar enough, and few others.
+
+    Every set is put in one order: first the shingles that only one component
+    has, then the others from rare to frequent. Sets of sizes x <= y are linked
+    only if they share at least 3/7 (x + y) shingles. The first one that they
+    share is followed by all the others, so it stands early in both sets: in
+    the smaller within a seventh, in the larger within a quarter, and the later
+    it stands there the smaller the other set must be. What a large group has
+    in common stands late and makes no pairs.
+    Different texts under one doc_id only move each other's shingles forward,
+    which adds pairs but loses none.
+    """
+    shingles = materialize(_shingles(docs.select("doc_id", "text").join(apart, "doc_id")), "shingles")
+    common = (shingles.groupBy("shingle")
+              .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("frequency"))
+              .filter("x < y").select("shingle", "frequency"))
+    own = Window.partitionBy("doc_id")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("frequency", "shingle")) - 1
+    early = materialize(shingles.join(common, "shingle").withColumn("place", place).filter("4 * place <= size"), "rare-shingles")
+    smaller = early.filter("7 * place <= size").select(
+        "shingle", _size_class(F.col("size")).alias("class"), F.struct("doc_id", "component", "size", "place").alias("s"))
+    most = F.least("size", F.floor((4 * F.col("size") - 7 * F.col("place")) / 3))
+    classes = F.sequence(_size_class(F.ceil(F.col("size") * 0.75)), _size_class(most))
+    larger = early.select("shingle", F.explode(classes).alias("class"), F.struct("doc_id", "component", "size", "place").alias("l"))
+    needed = 3 * (F.col("s.size") + F.col("l.size"))
+    return (smaller.join(larger, ["shingle", "class"])
+            .filter((F.col("s.component") != F.col("l.component")) & (F.col("s.size") <= F.col("l.size"))
+                    & (7 * (F.col("s.size") - F.col("s.place")) >= needed)
+                    & (7 * (F.col("l.size") - F.col("l.place")) >= needed))
+            .select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b")).distinct())
+
+
 def _all_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between distinct sets that connect all documents which similar sets connect.
 
     A round compares every member of a band's group with one of them, which
     connects most of a large group at a cost that grows with its size, not
-    with its square. Groups that are connected then drop out. Once the pairs
-    that are still apart are no more than a few per member, or a round spares
-    fewer comparisons than it makes, all of those pairs are compared.
+    with its square. Bands whose members are connected then drop out. Rounds go
+    on as long as each at least halves the number of components left.
     """
     bands = _band_members(sets)
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = materialize(bands.join(shared, "band"), "band-members")
     agreements = members.groupBy("doc_id").agg(F.sum("n").alias("agreements"))
     members = members.join(agreements, "doc_id").select("band", "doc_id", "agreements", F.col("doc_id").alias("component"))
-    links, before = None, float("inf")
-    for seed in count():
+    links, seed, before, left = None, 0, None, agreements.count()
+    while before is None or 0 < left <= before / 2:
         found = _linked(materialize(_likely(_stars(members, seed), sets), "star-pairs"), docs)
         links = found if links is None else links.unionByName(found)
         labels = connected_components(links)
@@ -179,16 +231,8 @@ def _all_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
         apart = (members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                  .filter("x < y").select("band"))
         members = materialize(members.join(apart, "band"), "band-members")
-        sizes = members.groupBy("band", "component").agg(F.count("*").alias("n"))
-        pairs = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-        left = pairs.agg(F.sum("n").alias("rows"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)
-                         .alias("pairs")).first()
-        if not left["rows"] or left["pairs"] <= 2 * left["rows"] or before - left["pairs"] <= left["rows"]:
-            break
-        before = left["pairs"]
-    others = members.select("band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    rest = (members.withColumnRenamed("doc_id", "a").join(others, "band")
-            .filter("a < b AND component <> component_b").select("a", "b").distinct())
+        seed, before, left = seed + 1, left, members.select("component").distinct().count()
+    rest = _pairs_by_rare_shingles(members.select("doc_id", "component").distinct(), docs)
     return links.unionByName(_linked(materialize(_likely(rest, sets), "other-pairs"), docs))
 
 

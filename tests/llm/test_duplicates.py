@@ -30,7 +30,23 @@ def texts():
     return [*ODD_TEXTS, base, base.upper(), *chain, *crowd, *shared_line, prose(5, 6), prose(5, 6)]
 
 
-def test_near_duplicate_groups_match_all_pairs(spark, texts):
+@pytest.fixture(scope="module")
+def distant_copies():
+    """Copies of one text with too many changes to be linked with it; some share their changes, some are cut short."""
+    base = prose(6, 150).split()
+
+    def changed(seed: int, places: range) -> list[str]:
+        return [f"new{seed}x{i}" if i in places else word for i, word in enumerate(base)]
+
+    alone = [changed(k, range(k % 20, 150, 25)) for k in range(60)]
+    pairs = [[*changed(k // 2, range(k // 2 % 20, 150, 22))[:150 - k % 2 * 9], f"end{k}"] for k in range(100, 130)]
+    pieces = [base[:n] for n in range(40, 150, 7)]
+    return [" ".join(words) for words in [base, *alone, *pairs, *pieces]]
+
+
+@pytest.mark.parametrize("kind", ["texts", "distant_copies"])
+def test_near_duplicate_groups_match_all_pairs(spark, kind, request):
+    texts = request.getfixturevalue(kind)
     sets = dict(enumerate(map(shingles, texts)))
     group = {i: i for i in sets}
     for a in sets:
@@ -44,6 +60,17 @@ def test_near_duplicate_groups_match_all_pairs(spark, texts):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_rare_shingles_pair_all_similar_sets_and_few_others(spark, distant_copies):
+    sets = dict(enumerate(map(shingles, distant_copies)))
+    similar = {(a, b) for b in sets for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    docs = documents(spark, distant_copies)
+    apart = docs.selectExpr("doc_id", "doc_id AS component")
+    found = {(r.a, r.b) for r in near_duplicates._pairs_by_rare_shingles(apart, docs).collect()}
+    assert len(similar) > 20
+    assert similar <= found
+    assert len(found) < 3 * len(similar)
+
+
 def test_no_documents_have_no_groups(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, ["x"]).limit(0)).count() == 0
 
