@@ -221,6 +221,8 @@ def _all_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     members = materialize(bands.join(shared, "band"), "band-members")
     agreements = members.groupBy("doc_id").agg(F.sum("n").alias("agreements"))
     members = members.join(agreements, "doc_id").select("band", "doc_id", "agreements", F.col("doc_id").alias("component"))
+    # All later steps need texts of these documents only, so the whole texts are shuffled once.
+    docs = materialize(docs.select("doc_id", "text").join(agreements, "doc_id", "left_semi"), "shared-band-texts")
     links, seed, before, left = None, 0, None, agreements.count()
     while before is None or 0 < left <= before / 2:
         found = _linked(materialize(_likely(_stars(members, seed), sets), "star-pairs"), docs)
