@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from pushrpm.config import DEFAULT_AS_OF
-from pushrpm.plans import approx, charts, cohort_report, correlation, coverage, deliveries, jobs, level_shifts
+from pushrpm.plans import approx, charts, cohort_report, cohort_value, correlation, coverage, deliveries, jobs, level_shifts
 from pushrpm.plans import master_names, models, quality, refresh, summaries, trends
 from pushrpm.plans import segment_report
 from pushrpm.operators.keys import segment_list as _segment_list
@@ -112,6 +112,14 @@ def priced_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_report.priced_activity(_activity(spark, data_dir), _rates(spark, data_dir))
 
 
+def reported_revenue_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_value.reported_revenue_by_cohort(_rates(spark, data_dir), _activity(spark, data_dir))
+
+
+def subscriber_value_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_value.subscriber_value_projection(_activity(spark, data_dir), _rates(spark, data_dir))
+
+
 def cohort_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_report.cohort_mix(_activity(spark, data_dir))
 
