@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pushrpm.config import DEFAULT_AS_OF
 from pushrpm.plans import approx, charts, cohort_report, cohort_value, correlation, coverage, deliveries, jobs, level_shifts
-from pushrpm.plans import master_names, models, quality, refresh, summaries, trends
+from pushrpm.plans import master_names, models, prospects, quality, refresh, summaries, trends
 from pushrpm.plans import segment_report
 from pushrpm.operators.keys import segment_list as _segment_list
 from pushrpm.session import output_root
@@ -324,6 +324,10 @@ def advertiser_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return master_names.advertiser_master(_rates(spark, data_dir), _activity(spark, data_dir))
 
 
+def market_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prospects.market_prospects(_rates(spark, data_dir))
+
+
 def advertisers_moving_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.advertisers_moving_together(_rates(spark, data_dir))
 
