@@ -188,7 +188,7 @@ def _pairs_by_rare_shingles(apart: DataFrame, docs: DataFrame) -> DataFrame:
     Different texts under one doc_id only move each other's shingles forward,
     which adds pairs but loses none.
     """
-    shingles = materialize(_shingles(docs.select("doc_id", "text").join(apart, "doc_id")), "shingles")
+    shingles = materialize(_shingles(docs.join(apart, "doc_id")), "shingles")
     common = (shingles.groupBy("shingle")
               .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("frequency"))
               .filter("x < y").select("shingle", "frequency"))
@@ -222,7 +222,8 @@ def _all_links(sets: DataFrame, docs: DataFrame) -> DataFrame:
     agreements = members.groupBy("doc_id").agg(F.sum("n").alias("agreements"))
     members = members.join(agreements, "doc_id").select("band", "doc_id", "agreements", F.col("doc_id").alias("component"))
     # All later steps need texts of these documents only, so the whole texts are shuffled once.
-    docs = materialize(docs.select("doc_id", "text").join(agreements, "doc_id", "left_semi"), "shared-band-texts")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = materialize(texts.join(agreements, "doc_id", "left_semi"), "shared-band-texts")
     links, seed, before, left = None, 0, None, agreements.count()
     while before is None or 0 < left <= before / 2:
         found = _linked(materialize(_likely(_stars(members, seed), sets), "star-pairs"), docs)
