@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pushrpm.plans import correlation, level_shifts, master_names, summaries
 from pushrpm.plans.segment_report import advertiser_rpm_history
@@ -166,3 +167,18 @@ def test_partners_correlate_best_over_common_days(spark, monkeypatch):
         found[r.advertiser].append((-r.correlation, -r.days, r.partner))
     assert found and found == {name: sorted(partners)[:10] for name, partners in want.items()}
     assert correlation.advertisers_moving_together(rates.limit(0)).count() == 0
+
+
+def test_a_task_holds_two_blocks_of_advertisers_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "BLOCK", 2)
+    first = dt.date(2025, 8, 1)
+    rates = spark.createDataFrame(
+        [(first + dt.timedelta(days=i), f"a{j}", (i * (j + 1)) % 31) for i in range(40) for j in range(7)]
+        + [(dt.date(9999, 12, 31), "a0", 5), (None, "a1", 5)], "date date, advertiser string, receives long")
+    found = correlation.advertisers_moving_together(rates, k=2)
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+    series = np.array([[(i * (j + 1)) % 31 for i in range(40)] for j in range(7)])
+    exact = np.corrcoef(series)
+    for j in range(7):
+        want = sorted((-round(float(exact[j, i]), 4), f"a{i}") for i in range(7) if i != j and round(exact[j, i], 4) > 0)[:2]
+        assert [(-r.correlation, r.partner) for r in found.where(F.col("advertiser") == f"a{j}").orderBy("rank").collect()] == want
