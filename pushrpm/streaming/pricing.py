@@ -21,13 +21,16 @@ BATCH = T.StructField(BATCH_COLUMN, T.LongType())
 
 
 def priced(activity: DataFrame, rates: DataFrame, max_wait_days: int) -> DataFrame:
-    """Each activity row at the last rate loaded before it, else at the next one within the wait, else expired."""
+    """Each activity row at the last rate loaded before it, else at the next one within the wait, else expired.
+
+    A task looks its rows up in a table of its share of the rates, so that activity is not sorted.
+    """
     keys = {"k_country": country_key("country"), "k_platform": platform_key("platform"),
             "k_advertiser": advertiser_key("advertiser")}
     by_key = rates_by_key(rates.where("rpc IS NOT NULL")).select(
         "date", *(F.col(k[2:]).alias(k) for k in keys), "rates")
     loaded = F.col("loaded_at")
-    found = (activity.withColumns(keys).join(by_key, ["date", *keys], "left")
+    found = (activity.withColumns(keys).join(by_key.hint("shuffle_hash"), ["date", *keys], "left")
              .withColumn("direct", last_rate(loaded))
              .withColumn("later", next_rate(loaded, loaded + F.make_dt_interval(F.lit(max_wait_days)))))
     rpc = F.coalesce("direct.rpc", "later.rpc")
@@ -68,7 +71,8 @@ def run_late_pricing(activity: DataFrame, rates: DataFrame, root: str, checkpoin
         decided = F.coalesce((F.col("loaded_at") <= until) & ((F.col("status") != "expired") | (deadline <= until)),
                              F.lit(False))
         found = priced(open_rows, known, max_wait_days).withColumn("settled", decided)
-        changelog_writer(f"{root}/priced", "settled")(found, batch_id)
+        # ``settled`` is a plain column: to split files by it, each task would have to sort its rows.
+        changelog_writer(f"{root}/priced")(found, batch_id)
         batch.unpersist()
 
     feeds = activity.withColumn(IS_RATE, F.lit(False)).unionByName(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from decimal import Decimal
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from pushrpm.sources import tables
 from pushrpm.sources.files import write_partitions
 from pushrpm.sources.jdbc import date_predicates
 from pushrpm.sources.schemas import ACTIVITY_DELIVERIES, RATE_DELIVERIES
-from pushrpm.streaming.pricing import run_late_pricing
+from pushrpm.streaming.pricing import priced, run_late_pricing
 from pushrpm.streaming.sinks import read_feed_stream
 
 STREAMS = [entrypoints.streaming_activity_totals, entrypoints.streaming_cohort_rpm,
@@ -125,3 +126,15 @@ def test_rows_stop_waiting_once_priced_or_expired(spark, odd_dir, workdir):
     waiting = spark.read.parquet(f"{workdir}/sink/priced").where("settled = 'false'")
     oldest = waiting.agg(F.min("loaded_at")).first()[0]
     assert until - dt.timedelta(days=8) < oldest
+    assert not [name for _, folders, _ in os.walk(f"{workdir}/sink/priced") for name in folders if name.startswith("settled")]
+
+
+def test_pricing_does_not_sort_activity(spark):
+    moment, day = dt.datetime(2025, 8, 2, 5), dt.date(2025, 8, 1)
+    activity = spark.createDataFrame([(moment, day, "us", "Mobile", "Acme ", 30, 2, 5)], ACTIVITY_DELIVERIES)
+    rates = spark.createDataFrame(
+        [(moment + dt.timedelta(days=1), day, "US", "mobile", "acme", 5, Decimal(1), Decimal("0.5"))], RATE_DELIVERIES)
+    found = priced(activity, rates, 7)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [(r.status, r.revenue) for r in found.collect()] == [("waited", Decimal(1))]
