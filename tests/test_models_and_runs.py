@@ -74,6 +74,18 @@ def test_imputed_rates_cover_exactly_the_unpriced_key_days(spark):
     assert imputed.where(F.col("predicted_rpc") < 0).count() == 0
 
 
+def test_rate_features_are_computed_once_for_all_passes_of_training(spark):
+    day = dt.date(2025, 8, 1)
+    rates = spark.createDataFrame([(day, "US", "Mobile", "a", 1.0), (day, "US", "Mobile", "b", 3.0)],
+                                  "date date, country string, platform string, advertiser string, rpc double")
+    activity = spark.createDataFrame([(day, "us", "mobile", "A", 2, 5), (day, "us", "mobile", "c", 1, 4)],
+                                     "date date, country string, platform string, advertiser string, clicks long, receives long")
+    features = models.imputation_features(rates, activity)
+    assert "Exchange" not in features._jdf.queryExecution().executedPlan().toString()
+    found = {r.k_advertiser: (r.rpc, r.clicks, r.seg_day_mean) for r in features.collect()}
+    assert found == {"a": (1.0, 2, 3.0), "b": (3.0, None, 1.0), "c": (None, 1, 2.0)}
+
+
 def test_clusters_are_a_kmeans_fixpoint(spark):
     data = folder("sf0.01")
     out = models.advertiser_rpm_clusters(tables.daily_rpc(spark, data), tables.segments(spark, data)).toPandas()
