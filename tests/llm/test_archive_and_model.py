@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 
@@ -104,6 +106,16 @@ def test_the_previous_word_counts(spark):
     assert kept.score > swapped.score + 3
 
 
+def test_pairs_of_words_take_little_disk(spark):
+    """Nearly every pair of these made-up words is new, so the pairs are most of the model."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 5000, 2000)) for _ in range(50)]
+    pairs = {pair for text in texts for pair in zip([None, *text.split()], [*text.split(), None], strict=True)}
+    _, totals = language_model.train(documents(spark, texts))
+    size = sum(os.path.getsize(unquote(urlparse(file).path)) for file in totals.pairs.inputFiles())
+    assert size < 10 * len(pairs)
+
+
 def test_an_empty_collection(spark):
     none = documents(spark, ["x"]).limit(0)
     model, totals = language_model.train(none)
