@@ -116,6 +116,35 @@ def test_pairs_of_words_take_little_disk(spark):
     assert size < 10 * len(pairs)
 
 
+def test_words_are_paired_in_one_python_process(spark, capsys):
+    """Each function over the rows of a task runs in a process of its own, which takes memory."""
+    language_model._paired_blocks(documents(spark, [prose(1, 50)])).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
+def test_distinct_numbers():
+    """Also of numbers that only their last bits tell apart."""
+    rng = np.random.default_rng(3)
+    close = np.uint64(2 ** 64 - 9) - rng.integers(0, 9, 3000, np.uint64)
+    for keys in (close[:0], close[:1], close, close >> np.uint64(60), rng.permutation(np.append(close, close >> np.uint64(3)))):
+        for found, expected in zip(language_model._distinct(keys),
+                                   np.unique(keys, return_index=True, return_inverse=True), strict=True):
+            assert np.array_equal(found, expected)
+
+
+def test_customers_are_seated_one_after_another():
+    rng = np.random.default_rng(4)
+    customers, pull, discount = np.array([5, 0, 1, 40, 2] * 4000), np.array([0.5, 1, 1, 2, 3] * 4000), 0.6
+    tables = np.minimum(customers, 1).astype(float)
+    for i in range(1, 40):
+        opens = rng.random(len(pull)) < pull / (pull + i - discount * tables)
+        tables += opens & (customers > i)
+    arrivals = language_model.Arrivals(customers)
+    found = np.mean([arrivals.seat(pull, discount, rng) for _ in range(5)], axis=0)
+    assert np.allclose(found.reshape(-1, 5).mean(0), tables.reshape(-1, 5).mean(0), rtol=0.03)
+    assert set(found[1::5]) == {0} and set(found[2::5]) == {1}
+
+
 def test_an_empty_collection(spark):
     none = documents(spark, ["x"]).limit(0)
     model, totals = language_model.train(none)
