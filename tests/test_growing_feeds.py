@@ -11,14 +11,16 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pushrpm import entrypoints
 from pushrpm.plans import jobs, trends
 from pushrpm.sources import tables
 from pushrpm.sources.files import write_partitions
 from pushrpm.sources.jdbc import date_predicates
-from pushrpm.sources.schemas import ACTIVITY_DELIVERIES, RATE_DELIVERIES
+from pushrpm.sources.schemas import ACTIVITY_DELIVERIES, RATE_DELIVERIES, USER_METRICS
 from pushrpm.streaming.pricing import priced, run_late_pricing
+from pushrpm.streaming.reports import new_rows
 from pushrpm.streaming.sinks import read_feed_stream
 
 STREAMS = [entrypoints.streaming_activity_totals, entrypoints.streaming_cohort_rpm,
@@ -58,6 +60,21 @@ def test_repeated_rows_of_later_batches_are_dropped(spark, odd_dir, workdir):
         assert rows_of(found) == rows_of(rows.distinct())
 
 
+def test_new_rows_are_told_apart_on_all_columns_by_one_sort(spark):
+    day = dt.date(2025, 8, 1)
+    known, late = (day, "US", "Desktop", "Acme", 3, 1, 9), (day, "US", "Desktop", "Acme", 3, 1, None)
+    batch = [known, late, late, (None,) * 7, (None,) * 7, (day, "us", "Desktop", "Acme", 3, 1, 9),
+             (None, "US", "Desktop", "Acme", 3, 1, 9)]
+    stored_schema = T.StructType([*USER_METRICS.fields, T.StructField("day", T.StringType())])
+    found = new_rows(spark.createDataFrame(batch, USER_METRICS),
+                     spark.createDataFrame([(*known, "2025-08-01")], stored_schema))
+    assert rows_of(found) == Counter((*row, str(row[0] or "none")) for row in set(batch) - {known})
+    plan = found.sortWithinPartitions("day")._jdf.queryExecution().executedPlan().toString()
+    after_window, _, before_window = plan.partition("Window [row_number()")
+    assert "Sort [" not in after_window
+    assert "WindowGroupLimit" in before_window[before_window.index("Exchange hashpartitioning(day"):]
+
+
 @pytest.mark.parametrize("report", [*STREAMS, entrypoints.incremental_history_refresh, entrypoints.rate_load_job])
 def test_a_replaced_file_is_read_anew(spark, odd_dir, workdir, report):
     for table in ("daily_rpc", "user_metrics", "segments", "rate_deliveries"):
