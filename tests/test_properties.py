@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import re
 import shutil
 from collections import Counter
 from decimal import Decimal
@@ -15,11 +16,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pushrpm import entrypoints
-from pushrpm.plans import approx, charts, jobs, segment_report
+from pushrpm.plans import approx, charts, cohort_report, jobs, segment_report
 from pushrpm.operators.ordering import with_storage_position
 from pushrpm.sources import tables
 from pushrpm.sources.files import read_parquet_by_dates
-from pushrpm.sources.schemas import DAILY_RPC
+from pushrpm.sources.schemas import DAILY_RPC, USER_METRICS
 from tests.conftest import data_root
 
 
@@ -352,6 +353,27 @@ def test_no_python_udf_and_pushed_date_filter(spark):
     assert plan.count("FileScan parquet") == 2
 
 
+def test_carried_rates_serve_until_the_next_rate_day(spark):
+    def rate(day, advertiser="Acme", rpc="0.5000", country="US"):
+        return dt.date(2025, 8, day), country, "Desktop", advertiser, 1, Decimal(1), rpc and Decimal(rpc)
+
+    def activity(day, advertiser="acme ", country="us"):
+        return dt.date(2025, 8, day), country, "desktop", advertiser, 3, 2, 9
+
+    rates = [rate(1), rate(1, rpc="0.7000"), rate(3, rpc=None), rate(4, "ACME"), rate(4, "ACME"), rate(2, None),
+             rate(2, country=None)]
+    shown = [activity(1), activity(3), activity(3), activity(4), activity(11), activity(12), activity(2, None),
+             activity(2, country=None)]
+    found = cohort_report.rate_carry_forward(
+        spark.createDataFrame(shown, USER_METRICS), spark.createDataFrame(rates, DAILY_RPC))
+    # Activity is shuffled with its own columns only, and isn't sorted.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join \[date.*\n.*:- Exchange .*\n.*Scan ", plan)
+    got = Counter((r.date.day, r.rate_date and r.rate_date.day, r.rpc and float(r.rpc), r.carried) for r in found.collect())
+    assert got == {(1, 1, 0.5, False): 1, (1, 1, 0.7, False): 1, (3, 1, 0.5, True): 2, (3, 1, 0.7, True): 2,
+                   (4, 4, 0.5, False): 2, (11, 4, 0.5, True): 2, (12, None, None, None): 1, (2, None, None, None): 2}
+
+
 def _stored_rows(data: str, table: str) -> list[dict]:
     """The table's rows in file order, read without Spark."""
     return pq.read_table(tables.table_path(data, table)).to_pylist()
